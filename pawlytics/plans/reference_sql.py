@@ -321,3 +321,80 @@ FROM dim_product p LEFT JOIN dim_product_category c ON p.category_id = c.categor
 WHERE p.rating IS NOT NULL AND isfinite(p.rating)
 ORDER BY p.rating, p.product_id LIMIT 10"""
 )
+
+PERIOD_COMPARISON_SQL = _with(
+    """SELECT year, month, period_type, total_revenue,
+       lag(year) OVER w AS prev_year, lag(month) OVER w AS prev_month, lag(total_revenue) OVER w AS prev_revenue,
+       CAST(CAST(total_revenue AS DECIMAL(38,2)) - CAST(lag(total_revenue) OVER w AS DECIMAL(38,2)) AS DOUBLE) AS revenue_change,
+       CASE WHEN lag(total_revenue) OVER w <> 0 THEN
+         CAST(CAST(total_revenue AS DECIMAL(38,2)) - CAST(lag(total_revenue) OVER w AS DECIMAL(38,2)) AS DOUBLE)
+         / lag(total_revenue) OVER w END AS change_ratio
+FROM mart_sales_by_time
+WINDOW w AS (PARTITION BY period_type ORDER BY year, month)""",
+    _MART_TIME,
+)
+
+SALES_BY_QUARTER_SQL = _with(
+    f"""SELECT d.year, d.quarter, count(*) AS total_orders, {cents(f"sum({_M})")} AS total_revenue,
+       {mean_cents(f"sum({_M})", f"count({_M})")} AS avg_order_value
+FROM fact_sales f JOIN dim_date d ON f.date_id = d.date_id GROUP BY d.year, d.quarter"""
+)
+
+CATEGORY_REVENUE_SQL = _with(
+    f"""SELECT c.category_id, coalesce(c.category_name, 'N/A') AS category_name, count(*) AS total_orders,
+       CAST(sum(f.quantity) AS BIGINT) AS total_quantity, count(DISTINCT p.product_id) AS product_count,
+       {cents(f"sum({_M})")} AS total_revenue,
+       CAST(rank() OVER (ORDER BY sum({_M}) DESC NULLS LAST) AS BIGINT) AS revenue_rank
+FROM fact_sales f JOIN dim_product p ON f.product_id = p.product_id
+LEFT JOIN dim_product_category c ON p.category_id = c.category_id
+GROUP BY c.category_id, c.category_name"""
+)
+
+CATEGORY_REVENUE_BY_MONTH_SQL = _with(
+    f"""SELECT d.year, d.month, c.category_id, coalesce(c.category_name, 'N/A') AS category_name,
+       count(*) AS total_orders, CAST(sum(f.quantity) AS BIGINT) AS total_quantity,
+       {cents(f"sum({_M})")} AS total_revenue
+FROM fact_sales f JOIN dim_date d ON f.date_id = d.date_id
+JOIN dim_product p ON f.product_id = p.product_id
+LEFT JOIN dim_product_category c ON p.category_id = c.category_id
+GROUP BY d.year, d.month, c.category_id, c.category_name"""
+)
+
+REVENUE_BY_PET_TYPE_SQL = _with(
+    f"""SELECT pt.pet_type_id, pt.pet_type, pt.pet_category, count(DISTINCT c.customer_id) AS customer_count,
+       count(*) AS total_orders, {cents(f"sum({_M})")} AS total_revenue,
+       {mean_cents(f"sum({_M})", f"count({_M})")} AS avg_basket,
+       CAST(rank() OVER (ORDER BY sum({_M}) DESC NULLS LAST) AS BIGINT) AS revenue_rank
+FROM fact_sales f JOIN dim_customer c ON f.customer_id = c.customer_id
+LEFT JOIN dim_pet_type pt ON c.pet_type_id = pt.pet_type_id
+GROUP BY pt.pet_type_id, pt.pet_type, pt.pet_category"""
+)
+
+REVENUE_BY_SELLER_SQL = _with(
+    f"""SELECT s.seller_id, coalesce(s.first_name, '') || ' ' || coalesce(s.last_name, '') AS seller_name,
+       coalesce(s.country, 'Unknown') AS country, count(*) AS total_orders,
+       {cents(f"sum({_M})")} AS total_revenue, {mean_cents(f"sum({_M})", f"count({_M})")} AS avg_basket,
+       CAST(rank() OVER (ORDER BY sum({_M}) DESC NULLS LAST) AS BIGINT) AS revenue_rank
+FROM fact_sales f JOIN dim_seller s ON f.seller_id = s.seller_id
+GROUP BY s.seller_id, s.first_name, s.last_name, s.country"""
+)
+
+STORE_SALES_BY_LOCATION_SQL = _with(
+    f"""SELECT 'city' AS level, s.country, s.city, count(DISTINCT s.store_id) AS store_count, count(*) AS total_orders,
+       {cents(f"sum({_M})")} AS total_revenue, {mean_cents(f"sum({_M})", f"count({_M})")} AS avg_basket
+FROM fact_sales f JOIN dim_store s ON f.store_id = s.store_id GROUP BY s.country, s.city
+UNION ALL
+SELECT 'country' AS level, s.country, CAST(NULL AS VARCHAR) AS city, count(DISTINCT s.store_id) AS store_count,
+       count(*) AS total_orders, {cents(f"sum({_M})")} AS total_revenue,
+       {mean_cents(f"sum({_M})", f"count({_M})")} AS avg_basket
+FROM fact_sales f JOIN dim_store s ON f.store_id = s.store_id GROUP BY s.country"""
+)
+
+RATING_SALES_CORRELATION_SQL = _with(
+    """SELECT count(*) AS product_count,
+       CASE WHEN count(*) >= 2 AND stddev_samp(x) > 0 AND stddev_samp(y) > 0 THEN corr(x, y) END AS correlation
+FROM (SELECT p.rating AS x, CAST(count(*) AS DOUBLE) AS y
+      FROM fact_sales f JOIN dim_product p ON f.product_id = p.product_id
+      WHERE p.rating IS NOT NULL AND isfinite(p.rating)
+      GROUP BY p.product_id, p.rating)"""
+)
