@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pawlytics.plans import marts, reports
+from pawlytics.plans import audits, marts, refresh, reports
 from pawlytics.plans.staging import typed_source as build_typed_source
 from pawlytics.plans.star import StarModel
+from pawlytics.sinks.warehouse import Warehouse, default_root
 from pawlytics.sources.tables import read_raw_sources
 
 
@@ -168,3 +169,64 @@ def store_sales_by_location(spark: SparkSession, folder: str) -> DataFrame:
 
 def rating_sales_correlation(spark: SparkSession, folder: str) -> DataFrame:
     return reports.rating_sales_correlation(model_from_folder(spark, folder))
+
+
+def source_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.source_row_counts(*read_raw_sources(spark, folder))
+
+
+def raw_parse_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.raw_parse_audit(*read_raw_sources(spark, folder))
+
+
+def raw_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.raw_duplicate_rows(*read_raw_sources(spark, folder))
+
+
+def undated_sales_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.undated_sales_quarantine(*read_raw_sources(spark, folder))
+
+
+def entity_attribute_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.entity_attribute_conflicts(model_from_folder(spark, folder).src)
+
+
+def unknown_key_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.unknown_key_sales(model_from_folder(spark, folder))
+
+
+def mart_revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.mart_revenue_reconciliation(model_from_folder(spark, folder))
+
+
+def _warehouse(spark: SparkSession, folder: str, root: str | None) -> Warehouse:
+    return Warehouse(spark, root or default_root(spark, folder))
+
+
+def build_star_model(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Stores src, the dimensions and the fact under the warehouse root; returns row counts."""
+    return refresh.build_star_model(*read_raw_sources(spark, folder), _warehouse(spark, folder, root))
+
+
+def build_report_marts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Rebuilds the stored model from ``folder``, then stores the marts; returns mart row counts."""
+    wh = _warehouse(spark, folder, root)
+    refresh.build_star_model(*read_raw_sources(spark, folder), wh)
+    return refresh.build_report_marts(wh)
+
+
+def full_refresh(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Counts the sources, rebuilds staging, model and marts; returns all stored row counts."""
+    return refresh.full_refresh(*read_raw_sources(spark, folder), _warehouse(spark, folder, root))
+
+
+def table_row_counts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Builds model and marts from ``folder``, then lists the stored tables with row counts."""
+    wh = refresh.build_all(spark, *read_raw_sources(spark, folder), root or default_root(spark, folder))
+    return refresh.table_row_counts(wh)
+
+
+def model_invariant_checks(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Builds model and marts from ``folder``, then checks their structural laws."""
+    wh = refresh.build_all(spark, *read_raw_sources(spark, folder), root or default_root(spark, folder))
+    return refresh.model_invariant_checks(wh)

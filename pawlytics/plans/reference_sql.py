@@ -398,3 +398,145 @@ FROM (SELECT p.rating AS x, CAST(count(*) AS DOUBLE) AS y
       WHERE p.rating IS NOT NULL AND isfinite(p.rating)
       GROUP BY p.product_id, p.rating)"""
 )
+
+_RAW_LABELLED = f"""raw AS (
+  SELECT 'A' AS source, {_RAW_LIST} FROM pet_sales_a
+  UNION ALL
+  SELECT 'B' AS source, {_RAW_LIST} FROM pet_sales_b
+)"""
+
+SOURCE_ROW_COUNTS_SQL = """SELECT 'postgresql' AS catalog, count(*) AS rows FROM pet_sales_a
+UNION ALL SELECT 'clickhouse' AS catalog, count(*) AS rows FROM pet_sales_b"""
+
+_PARSED = [(c, _int(c)) for c in ["sale_customer_id", "sale_seller_id", "sale_product_id", "customer_age",
+                                  "sale_quantity", "product_reviews"]]
+_PARSED += [(c, _double(c)) for c in ["product_price", "sale_total_price", "product_rating"]]
+_PARSED += [("sale_date", _date("sale_date"))]
+
+RAW_PARSE_AUDIT_SQL = f"WITH {_RAW_LABELLED}\n" + "\nUNION ALL\n".join(
+    f"""SELECT source, '{c}' AS column_name, count(*) AS total_rows,
+       count(*) FILTER (WHERE {c} IS NULL OR {c} = '') AS blank_rows,
+       count({expr}) AS parsed_rows,
+       count(*) - count(*) FILTER (WHERE {c} IS NULL OR {c} = '') - count({expr}) AS failed_rows
+FROM raw GROUP BY source"""
+    for c, expr in _PARSED
+)
+
+RAW_DUPLICATE_ROWS_SQL = f"""WITH {_RAW_LABELLED},
+groups AS (SELECT source, count(*) AS copies FROM raw GROUP BY source, {_RAW_LIST})
+SELECT source, CAST(sum(copies) AS BIGINT) AS total_rows, count(*) AS distinct_rows,
+       count(*) FILTER (WHERE copies > 1) AS repeated_groups, CAST(sum(copies) - count(*) AS BIGINT) AS surplus_rows
+FROM groups GROUP BY source"""
+
+UNDATED_SALES_QUARANTINE_SQL = f"""WITH {_RAW_LABELLED}
+SELECT source, id, sale_date, sale_customer_id, sale_product_id, sale_total_price
+FROM raw WHERE ({_date('sale_date')}) IS NULL"""
+
+_ENTITIES = {
+    "customer": ("customer_id <> 0", ["customer_id"], [
+        "customer_first_name", "customer_last_name", "customer_age", "customer_email", "customer_country",
+        "customer_postal_code", "customer_pet_type", "pet_category", "customer_pet_name", "customer_pet_breed"]),
+    "seller": ("seller_id <> 0", ["seller_id"], [
+        "seller_first_name", "seller_last_name", "seller_email", "seller_country", "seller_postal_code"]),
+    "product": ("product_id <> 0", ["product_id"], [
+        "product_name", "product_category", "supplier_name", "supplier_city", "product_price", "product_weight",
+        "product_color", "product_size", "product_brand", "product_material", "product_description",
+        "product_rating", "product_reviews", "product_release_date", "product_expiry_date"]),
+    "store": ("store_name IS NOT NULL AND store_name <> ''", ["store_name", "store_city"], [
+        "store_location", "store_state", "store_country", "store_phone", "store_email"]),
+    "supplier": ("supplier_name IS NOT NULL AND supplier_name <> ''", ["supplier_name", "supplier_city"], [
+        "supplier_contact", "supplier_email", "supplier_phone", "supplier_address", "supplier_country"]),
+}
+
+
+def _conflict_sql(entity: str) -> str:
+    cond, keys, attrs = _ENTITIES[entity]
+    distincts = " OR ".join(
+        f"count(DISTINCT coalesce(CAST({a} AS VARCHAR), chr(0) || 'null')) > 1" for a in attrs
+    )
+    return f"""SELECT '{entity}' AS entity, count(*) AS key_count,
+       count(*) FILTER (WHERE conflict) AS conflicting_keys,
+       CAST(coalesce(sum(n) FILTER (WHERE conflict), 0) AS BIGINT) AS conflicting_rows
+FROM (SELECT count(*) AS n, ({distincts}) AS conflict FROM src WHERE {cond} GROUP BY {", ".join(keys)})"""
+
+
+ENTITY_ATTRIBUTE_CONFLICTS_SQL = _with("\nUNION ALL\n".join(_conflict_sql(e) for e in _ENTITIES))
+
+_FLAGGED = """,
+flagged AS (
+  SELECT f.*, p.product_id IS NOT NULL AS has_product, p.supplier_id IS NOT NULL AS has_supplier
+  FROM fact_sales f LEFT JOIN dim_product p ON f.product_id = p.product_id
+)"""
+
+
+def _flag_row(label: str, label_col: str, cond: str, with_fact: bool) -> str:
+    m = money("total_price")
+    if with_fact:
+        return f"""SELECT '{label}' AS {label_col}, count(*) FILTER (WHERE {cond}) AS covered_rows,
+       {cents(f"sum({m}) FILTER (WHERE {cond})")} AS covered_revenue, count(*) AS fact_rows,
+       {cents(f"sum({m})")} AS fact_revenue FROM flagged"""
+    return f"""SELECT '{label}' AS {label_col}, count(*) AS fact_rows,
+       count(*) FILTER (WHERE {cond}) AS unmatched_rows,
+       {cents(f"sum({m}) FILTER (WHERE {cond})")} AS unmatched_revenue FROM flagged"""
+
+
+UNKNOWN_KEY_SALES_SQL = _with(
+    "\nUNION ALL\n".join(
+        _flag_row(n, "reference", c, False)
+        for n, c in [
+            ("customer", "customer_id = 0"),
+            ("seller", "seller_id = 0"),
+            ("product", "NOT has_product"),
+            ("store", "store_id IS NULL"),
+            ("supplier", "NOT has_product OR NOT has_supplier"),
+        ]
+    ),
+    _FLAGGED,
+)
+
+MART_REVENUE_RECONCILIATION_SQL = _with(
+    "\nUNION ALL\n".join(
+        _flag_row(n, "mart", c, True)
+        for n, c in [
+            ("mart_sales_by_product", "has_product"),
+            ("mart_sales_by_customer", "customer_id <> 0"),
+            ("mart_customers_by_country", "customer_id <> 0"),
+            ("mart_sales_by_time", "true"),
+            ("mart_sales_by_store", "store_id IS NOT NULL"),
+            ("mart_sales_by_supplier", "has_product AND has_supplier"),
+            ("mart_suppliers_by_country", "has_product AND has_supplier"),
+            ("mart_product_quality", "has_product"),
+        ]
+    ),
+    _FLAGGED,
+)
+
+_ALL_MARTS = (
+    _MART_PRODUCT + _MART_CUSTOMER + _MART_CUSTOMER_COUNTRY + _MART_TIME + _MART_STORE
+    + _MART_SUPPLIER + _MART_SUPPLIER_COUNTRY + _MART_QUALITY
+)
+_MODEL_COUNTS = [("staging", "src", "src")] + [
+    ("star", t, t)
+    for t in ["dim_pet_type", "dim_seller", "dim_customer", "dim_product_category", "dim_supplier",
+              "dim_store", "dim_date", "dim_product", "fact_sales"]
+]
+_MART_COUNTS = [
+    ("reports", t, t)
+    for t in ["mart_sales_by_product", "mart_sales_by_customer", "mart_customers_by_country",
+              "mart_sales_by_time", "mart_sales_by_store", "mart_sales_by_supplier",
+              "mart_suppliers_by_country", "mart_product_quality"]
+]
+
+
+def _counts(entries) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{db}' AS database, '{name}' AS table_name, count(*) AS total_rows FROM {t}" for db, name, t in entries
+    )
+
+
+BUILD_STAR_MODEL_SQL = _with(_counts(_MODEL_COUNTS))
+BUILD_REPORT_MARTS_SQL = _with(_counts(_MART_COUNTS), _ALL_MARTS)
+FULL_REFRESH_SQL = _with(_counts(_MODEL_COUNTS + _MART_COUNTS), _ALL_MARTS)
+TABLE_ROW_COUNTS_SQL = _with(
+    f"SELECT * FROM ({_counts(_MODEL_COUNTS[1:] + _MART_COUNTS)}) ORDER BY database, table_name", _ALL_MARTS
+)
