@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pawlytics.plans import audits, marts, refresh, reports
+from pawlytics.plans import approx, audits, marts, refresh, reports
 from pawlytics.plans.staging import typed_source as build_typed_source
 from pawlytics.plans.star import StarModel
 from pawlytics.sinks.warehouse import Warehouse, default_root
-from pawlytics.sources.tables import read_raw_sources
+from pawlytics.sources import csv_lines
+from pawlytics.sources.tables import read_raw_sources, read_table
 
 
 def model_from_folder(spark: SparkSession, folder: str) -> StarModel:
@@ -230,3 +231,29 @@ def model_invariant_checks(spark: SparkSession, folder: str, root: str | None =
     """Builds model and marts from ``folder``, then checks their structural laws."""
     wh = refresh.build_all(spark, *read_raw_sources(spark, folder), root or default_root(spark, folder))
     return refresh.model_invariant_checks(wh)
+
+
+def load_csv_source_a(spark: SparkSession, folder: str) -> DataFrame:
+    """Parses the CSV export files held in ``sale_files`` as source-A rows."""
+    return csv_lines.parse_source_a(read_table(spark, folder, "sale_files"))
+
+
+def load_csv_source_b(spark: SparkSession, folder: str) -> DataFrame:
+    """Parses the CSV export files held in ``sale_files`` as source-B rows."""
+    return csv_lines.parse_source_b(read_table(spark, folder, "sale_files"))
+
+
+def approx_customers_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_customers_by_country(model_from_folder(spark, folder))
+
+
+def approx_products_by_supplier_country(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_products_by_supplier_country(model_from_folder(spark, folder))
+
+
+def approx_median_basket_by_store(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_median_basket_by_store(model_from_folder(spark, folder))
+
+
+def approx_buyers_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_buyers_by_month(model_from_folder(spark, folder))
