@@ -10,6 +10,7 @@ executor re-reads the materialised data instead of recomputing it differently.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,6 +41,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Writes ``df`` to the reliable checkpoint folder and returns a frame reading it."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Writes ``df`` as Parquet under the reliable checkpoint folder and returns a frame reading it.
+
+    Parquet is columnar and compressed, so the copy is smaller and faster to
+    read back than serialized checkpoint rows; every value computed before the
+    write (such as row positions) is stored, so later reads agree exactly.
+    """
+    spark = df.sparkSession
+    folder = f"{checkpoint_dir(spark).rstrip('/')}/materialized/{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return spark.read.parquet(folder)

@@ -33,6 +33,9 @@ _MODEL_ORDER = [
     "dim_supplier", "dim_store", "dim_date", "dim_product", "fact_sales",
 ]
 
+# Tables numbered by ``number_rows``, which leaves them range-partitioned in key order.
+_NUMBERED = {"dim_supplier", "dim_store", "fact_sales"}
+
 MODEL_ENTRIES = [(STAGING, "src")] + [(STAR, t) for t in MODEL_TABLES]
 MART_ENTRIES = [(REPORTS, m) for m in MARTS]
 
@@ -47,10 +50,10 @@ def stored_model(wh: Warehouse) -> StarModel:
 
 def build_star_model(raw_a: DataFrame, raw_b: DataFrame, wh: Warehouse) -> DataFrame:
     """Builds and stores ``src``, the eight dimensions and the fact; returns their row counts."""
-    wh.write(STAGING, "src", typed_source(raw_a, raw_b), SORT_KEYS["src"])
+    wh.write(STAGING, "src", typed_source(raw_a, raw_b), SORT_KEYS["src"], presorted=True)
     model = StarModel(wh.read(STAGING, "src"))
     for name in _MODEL_ORDER:
-        wh.write(STAR, name, model.table(name), SORT_KEYS[name])
+        wh.write(STAR, name, model.table(name), SORT_KEYS[name], presorted=name in _NUMBERED)
         model.__dict__[name] = wh.read(STAR, name)
     return wh.row_counts(MODEL_ENTRIES)
 
