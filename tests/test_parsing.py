@@ -62,3 +62,12 @@ def test_money_is_exact_and_rounds_half_up(spark):
 def test_full_name_keeps_the_space(spark):
     df = spark.createDataFrame([("Ann", "Lee"), (None, "Kim"), ("Bo", None), (None, None)], "f string, l string")
     assert [r[0] for r in df.select(full_name("f", "l")).collect()] == ["Ann Lee", " Kim", "Bo ", " "]
+
+
+def test_scale_settings_grow_with_input():
+    from pawlytics.session import scale_settings
+
+    small = scale_settings(100 * 1024 * 1024, cores=8)
+    huge = scale_settings(100 * 1024**4, cores=8000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 16
+    assert 100_000 < int(huge["spark.sql.shuffle.partitions"]) <= 200_000
