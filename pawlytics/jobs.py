@@ -257,3 +257,11 @@ def approx_median_basket_by_store(spark: SparkSession, folder: str) -> DataFrame
 
 def approx_buyers_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return approx.approx_buyers_by_month(model_from_folder(spark, folder))
+
+
+def repeat_customer_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.repeat_customer_rate(model_from_folder(spark, folder))
+
+
+def store_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.store_monthly_trend(model_from_folder(spark, folder))

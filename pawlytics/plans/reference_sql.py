@@ -540,3 +540,20 @@ FULL_REFRESH_SQL = _with(_counts(_MODEL_COUNTS + _MART_COUNTS), _ALL_MARTS)
 TABLE_ROW_COUNTS_SQL = _with(
     f"SELECT * FROM ({_counts(_MODEL_COUNTS[1:] + _MART_COUNTS)}) ORDER BY database, table_name", _ALL_MARTS
 )
+
+REPEAT_CUSTOMER_RATE_SQL = _with(
+    """SELECT year, month, count(*) AS buyers, count(*) FILTER (WHERE m = first_m) AS new_buyers,
+       count(*) FILTER (WHERE m > first_m) AS returning_buyers,
+       count(*) FILTER (WHERE m > first_m) / count(*) AS returning_share
+FROM (SELECT p.*, min(m) OVER (PARTITION BY customer_id) AS first_m
+      FROM (SELECT DISTINCT f.customer_id, d.year, d.month, d.year * 12 + d.month - 1 AS m
+            FROM fact_sales f JOIN dim_date d ON f.date_id = d.date_id WHERE f.customer_id <> 0) p)
+GROUP BY year, month"""
+)
+
+STORE_MONTHLY_TREND_SQL = _with(
+    f"""SELECT s.store_id, s.name AS store_name, d.year, d.month, count(*) AS total_orders,
+       {cents(f"sum({_M})")} AS total_revenue, {mean_cents(f"sum({_M})", f"count({_M})")} AS avg_basket
+FROM fact_sales f JOIN dim_date d ON f.date_id = d.date_id JOIN dim_store s ON f.store_id = s.store_id
+GROUP BY s.store_id, s.name, d.year, d.month"""
+)

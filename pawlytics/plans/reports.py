@@ -262,3 +262,46 @@ def rating_sales_correlation(model: StarModel) -> DataFrame:
         F.col("product_count").cast("long"),
         F.when(ok, F.col("cov") / (F.col("sx") * F.col("sy"))).alias("correlation"),
     )
+
+
+def repeat_customer_rate(model: StarModel) -> DataFrame:
+    """Per month: known buyers, first-time buyers, returning buyers and the returning share.
+
+    A buyer returns in a month when they bought in an earlier month. Sales are
+    reduced to distinct (customer, month) pairs first, so a customer with many
+    sales (such as guest checkout) adds at most one row per month.
+    """
+    dates = model.dim_date.select("date_id", "year", "month")
+    pairs = (
+        model.fact_sales.where(F.col("customer_id") != 0)
+        .select("customer_id", "date_id")
+        .join(dates, "date_id")
+        .select("customer_id", "year", "month", (F.col("year") * 12 + F.col("month") - 1).alias("_m"))
+        .distinct()
+    )
+    first = pairs.groupBy("customer_id").agg(F.min("_m").alias("_first"))
+    flagged = pairs.join(first, "customer_id")
+    monthly = flagged.groupBy("year", "month").agg(
+        F.count(F.lit(1)).alias("buyers"),
+        F.count(F.when(F.col("_m") == F.col("_first"), 1)).alias("new_buyers"),
+        F.count(F.when(F.col("_m") > F.col("_first"), 1)).alias("returning_buyers"),
+    )
+    return monthly.select(
+        F.col("year").cast("int"), F.col("month").cast("int"),
+        F.col("buyers").cast("long"), F.col("new_buyers").cast("long"), F.col("returning_buyers").cast("long"),
+        (F.col("returning_buyers") / F.col("buyers")).alias("returning_share"),
+    )
+
+
+def store_monthly_trend(model: StarModel) -> DataFrame:
+    """Orders, revenue and mean basket per store and calendar month, for seasonality by store."""
+    per_key = sales_totals(model.fact_sales.where(F.col("store_id").isNotNull()), ["store_id", "date_id"])
+    dates = model.dim_date.select("date_id", "year", "month")
+    monthly = combine_totals(per_key.join(dates, "date_id"), ["store_id", "year", "month"])
+    named = monthly.join(model.dim_store.select("store_id", F.col("name").alias("store_name")), "store_id")
+    return named.select(
+        F.col("store_id").cast("int"), "store_name", F.col("year").cast("int"), F.col("month").cast("int"),
+        F.col("orders").cast("long").alias("total_orders"),
+        cents("revenue").alias("total_revenue"),
+        cents(exact_mean("revenue", "priced")).alias("avg_basket"),
+    )
