@@ -20,7 +20,7 @@ def test_mart_plan_has_no_python_or_cartesian(spark, small_dir):
 def test_first_row_limit_runs_before_the_shuffle(spark):
     df = spark.range(1000).selectExpr("id % 7 AS k", "id AS o")
     text = first_row_per_key(df, ["k"], ["o"])._jdf.queryExecution().executedPlan().toString()
-    assert "WindowGroupLimit" in text
+    assert "WindowGroupLimit" in text and "Partial" in text and "Final" in text
 
 
 def test_scan_reads_only_needed_columns(spark, small_dir):
