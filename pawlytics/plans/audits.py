@@ -180,7 +180,7 @@ def entity_attribute_conflicts(src: DataFrame) -> DataFrame:
 
 def fact_flags(model: StarModel) -> DataFrame:
     """Fact totals per product and unknown-key pattern, with the product's supplier looked up."""
-    f = model.fact_sales
+    f = model.fact_with_store
     money = to_money("total_price")
     grouped = f.groupBy(
         "product_id",

@@ -59,8 +59,8 @@ def _category_lookup(model: StarModel) -> DataFrame:
 
 def mart_sales_by_product(model: StarModel) -> DataFrame:
     """Per sold product: revenue, units, rating, reviews and category, ranked by revenue."""
-    totals = sales_totals(model.fact_sales, ["product_id"])
-    p = model.dim_product
+    totals = sales_totals(model.fact_base, ["product_id"])
+    p = model.product_base
     cat = _category_lookup(model)
     joined = totals.join(p, "product_id").join(cat, "category_id", "left")
     shaped = joined.select(
@@ -83,7 +83,7 @@ def mart_sales_by_product(model: StarModel) -> DataFrame:
 
 def mart_sales_by_customer(model: StarModel) -> DataFrame:
     """Per buying customer: name, country, orders, revenue and basket, ranked by revenue."""
-    totals = sales_totals(model.fact_sales.where(F.col("customer_id") != 0), ["customer_id"])
+    totals = sales_totals(model.fact_base.where(F.col("customer_id") != 0), ["customer_id"])
     c = model.dim_customer
     joined = totals.join(c, "customer_id")
     shaped = joined.select(
@@ -106,7 +106,7 @@ def mart_sales_by_customer(model: StarModel) -> DataFrame:
 
 def mart_customers_by_country(model: StarModel) -> DataFrame:
     """Per customer country: buyers, orders, revenue and basket, ranked by buyers."""
-    totals = sales_totals(model.fact_sales.where(F.col("customer_id") != 0), ["customer_id"])
+    totals = sales_totals(model.fact_base.where(F.col("customer_id") != 0), ["customer_id"])
     per_customer = totals.join(model.dim_customer.select("customer_id", "country"), "customer_id")
     grouped = per_customer.groupBy("country").agg(
         F.count(F.lit(1)).alias("customer_count"),
@@ -131,7 +131,7 @@ def mart_sales_by_time(model: StarModel) -> DataFrame:
     The fact is aggregated once per date, then per month; the yearly rows are
     rolled up from the monthly totals instead of scanning the fact again.
     """
-    per_date = sales_totals(model.fact_sales, ["date_id"])
+    per_date = sales_totals(model.fact_base, ["date_id"])
     dates = model.dim_date.select("date_id", "year", "month")
     monthly = combine_totals(per_date.join(dates, "date_id"), ["year", "month"])
     yearly = combine_totals(monthly, ["year"]).withColumn("month", F.lit(0))
@@ -151,7 +151,7 @@ def mart_sales_by_time(model: StarModel) -> DataFrame:
 
 def mart_sales_by_store(model: StarModel) -> DataFrame:
     """Per store with sales: name, city, country, orders, revenue and basket, ranked by revenue."""
-    totals = sales_totals(model.fact_sales.where(F.col("store_id").isNotNull()), ["store_id"])
+    totals = sales_totals(model.fact_with_store.where(F.col("store_id").isNotNull()), ["store_id"])
     joined = totals.join(model.dim_store, "store_id")
     shaped = joined.select(
         "store_id",
@@ -178,7 +178,7 @@ def product_supplier_totals(model: StarModel) -> DataFrame:
     Sales are credited to the supplier on the product's dimension row, not the
     supplier written on the sale.
     """
-    totals = sales_totals(model.fact_sales.where(F.col("product_id") != 0), ["product_id"])
+    totals = sales_totals(model.fact_base.where(F.col("product_id") != 0), ["product_id"])
     products = model.dim_product.where(F.col("supplier_id").isNotNull()).select(
         "product_id", "supplier_id", "price"
     )
@@ -229,8 +229,8 @@ def mart_suppliers_by_country(model: StarModel) -> DataFrame:
 
 def mart_product_quality(model: StarModel) -> DataFrame:
     """Per sold product: rating, reviews, sale count and revenue, ranked by rating."""
-    totals = sales_totals(model.fact_sales.where(F.col("product_id") != 0), ["product_id"])
-    joined = totals.join(model.dim_product, "product_id").join(_category_lookup(model), "category_id", "left")
+    totals = sales_totals(model.fact_base.where(F.col("product_id") != 0), ["product_id"])
+    joined = totals.join(model.product_base, "product_id").join(_category_lookup(model), "category_id", "left")
     shaped = joined.select(
         "product_id",
         F.col("name").alias("product_name"),

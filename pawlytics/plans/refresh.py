@@ -45,6 +45,9 @@ def stored_model(wh: Warehouse) -> StarModel:
     model = StarModel(wh.read(STAGING, "src"))
     for name in MODEL_TABLES:
         model.__dict__[name] = wh.read(STAR, name)
+    model.__dict__["fact_base"] = model.fact_sales
+    model.__dict__["fact_with_store"] = model.fact_sales
+    model.__dict__["product_base"] = model.dim_product
     return model
 
 

@@ -58,7 +58,7 @@ def top_products_by_quantity(mart_sales_by_product: DataFrame, k: int = 10) -> D
 
 def lowest_rated_products(model: StarModel, k: int = 10) -> DataFrame:
     """The k lowest-rated products, sold or not, leaving out unrated (NULL or non-finite) ones."""
-    p = model.dim_product.where(
+    p = model.product_base.where(
         F.col("rating").isNotNull() & ~F.isnan("rating") & (F.abs("rating") != F.lit(float("inf")))
     )
     joined = p.join(F.broadcast(model.dim_product_category), "category_id", "left")
@@ -114,7 +114,7 @@ def period_comparison(mart_sales_by_time: DataFrame) -> DataFrame:
 
 def sales_by_quarter(model: StarModel) -> DataFrame:
     """Orders, revenue and mean order value per (year, quarter)."""
-    per_date = sales_totals(model.fact_sales, ["date_id"])
+    per_date = sales_totals(model.fact_base, ["date_id"])
     dates = model.dim_date.select("date_id", "year", "quarter")
     q = combine_totals(per_date.join(dates, "date_id"), ["year", "quarter"])
     return q.select(
@@ -126,14 +126,14 @@ def sales_by_quarter(model: StarModel) -> DataFrame:
 
 
 def _product_categories(model: StarModel) -> DataFrame:
-    return model.dim_product.select("product_id", "category_id").join(
+    return model.product_base.select("product_id", "category_id").join(
         F.broadcast(model.dim_product_category), "category_id", "left"
     )
 
 
 def category_revenue(model: StarModel) -> DataFrame:
     """Revenue, units, products sold and orders per product category, ranked by revenue."""
-    per_product = sales_totals(model.fact_sales.where(F.col("product_id") != 0), ["product_id"])
+    per_product = sales_totals(model.fact_base.where(F.col("product_id") != 0), ["product_id"])
     joined = per_product.join(_product_categories(model), "product_id")
     grouped = joined.groupBy("category_id", "category_name").agg(
         F.sum("orders").alias("total_orders"),
@@ -155,7 +155,7 @@ def category_revenue(model: StarModel) -> DataFrame:
 
 def category_revenue_by_month(model: StarModel) -> DataFrame:
     """Orders, units and revenue per (year, month, category) for seasonality by category."""
-    per_key = sales_totals(model.fact_sales.where(F.col("product_id") != 0), ["date_id", "product_id"])
+    per_key = sales_totals(model.fact_base.where(F.col("product_id") != 0), ["date_id", "product_id"])
     dates = model.dim_date.select("date_id", "year", "month")
     joined = per_key.join(_product_categories(model), "product_id").join(dates, "date_id")
     grouped = combine_totals(joined, ["year", "month", "category_id", "category_name"])
@@ -170,7 +170,7 @@ def category_revenue_by_month(model: StarModel) -> DataFrame:
 
 def revenue_by_pet_type(model: StarModel) -> DataFrame:
     """Revenue and buyers per customer pet type, ranked by revenue."""
-    per_customer = sales_totals(model.fact_sales.where(F.col("customer_id") != 0), ["customer_id"])
+    per_customer = sales_totals(model.fact_base.where(F.col("customer_id") != 0), ["customer_id"])
     joined = per_customer.join(model.dim_customer.select("customer_id", "pet_type_id"), "customer_id").join(
         F.broadcast(model.dim_pet_type), "pet_type_id", "left"
     )
@@ -192,7 +192,7 @@ def revenue_by_pet_type(model: StarModel) -> DataFrame:
 
 def revenue_by_seller(model: StarModel) -> DataFrame:
     """Per sales clerk with sales: name, country, orders, revenue and basket, ranked by revenue."""
-    totals = sales_totals(model.fact_sales.where(F.col("seller_id") != 0), ["seller_id"])
+    totals = sales_totals(model.fact_base.where(F.col("seller_id") != 0), ["seller_id"])
     joined = totals.join(model.dim_seller, "seller_id")
     shaped = joined.select(
         "seller_id",
@@ -218,7 +218,7 @@ def store_sales_by_location(model: StarModel) -> DataFrame:
     Per-store totals are computed once; the city and country levels are rolled
     up from them, which avoids expanding every sale into two grouping rows.
     """
-    per_store = sales_totals(model.fact_sales.where(F.col("store_id").isNotNull()), ["store_id"])
+    per_store = sales_totals(model.fact_with_store.where(F.col("store_id").isNotNull()), ["store_id"])
     located = per_store.join(model.dim_store.select("store_id", "country", "city"), "store_id")
 
     def level(keys: list[str], name: str) -> DataFrame:
@@ -244,10 +244,10 @@ def rating_sales_correlation(model: StarModel) -> DataFrame:
     NULL when fewer than two products qualify or either variable is constant
     (a plain ``corr`` would divide by zero).
     """
-    counts = model.fact_sales.where(F.col("product_id") != 0).groupBy("product_id").agg(
+    counts = model.fact_base.where(F.col("product_id") != 0).groupBy("product_id").agg(
         F.count(F.lit(1)).alias("y")
     )
-    rated = model.dim_product.where(
+    rated = model.product_base.where(
         F.col("rating").isNotNull() & ~F.isnan("rating") & (F.abs("rating") != F.lit(float("inf")))
     ).select("product_id", F.col("rating").alias("x"))
     sample = rated.join(counts, "product_id").select("x", F.col("y").cast("double").alias("y"))
@@ -273,7 +273,7 @@ def repeat_customer_rate(model: StarModel) -> DataFrame:
     """
     dates = model.dim_date.select("date_id", "year", "month")
     pairs = (
-        model.fact_sales.where(F.col("customer_id") != 0)
+        model.fact_base.where(F.col("customer_id") != 0)
         .select("customer_id", "date_id")
         .join(dates, "date_id")
         .select("customer_id", "year", "month", (F.col("year") * 12 + F.col("month") - 1).alias("_m"))
@@ -295,7 +295,7 @@ def repeat_customer_rate(model: StarModel) -> DataFrame:
 
 def store_monthly_trend(model: StarModel) -> DataFrame:
     """Orders, revenue and mean basket per store and calendar month, for seasonality by store."""
-    per_key = sales_totals(model.fact_sales.where(F.col("store_id").isNotNull()), ["store_id", "date_id"])
+    per_key = sales_totals(model.fact_with_store.where(F.col("store_id").isNotNull()), ["store_id", "date_id"])
     dates = model.dim_date.select("date_id", "year", "month")
     monthly = combine_totals(per_key.join(dates, "date_id"), ["store_id", "year", "month"])
     named = monthly.join(model.dim_store.select("store_id", F.col("name").alias("store_name")), "store_id")

@@ -148,23 +148,19 @@ def dim_date(src: DataFrame) -> DataFrame:
     )
 
 
-def dim_product(src: DataFrame, categories: DataFrame, suppliers: DataFrame) -> DataFrame:
-    """First row of every product id other than 0, linked to its category and supplier."""
+def product_base(src: DataFrame, categories: DataFrame) -> DataFrame:
+    """First row of every product id other than 0 with its category, before the supplier lookup.
+
+    Queries that do not need ``supplier_id`` read this view, so they do not
+    pay for numbering the supplier dimension.
+    """
     first = first_row_per_key(src.where(F.col("product_id") != 0), ["product_id"], ["row_id"])
     cat = F.broadcast(categories)
-    sup = suppliers.select(
-        F.col("supplier_id"), F.col("name").alias("_sup_name"), F.col("city").alias("_sup_city")
-    )
-    joined = first.join(cat, first["product_category"] == cat["category_name"], "left").join(
-        sup,
-        (first["supplier_name"] == sup["_sup_name"]) & (first["supplier_city"] == sup["_sup_city"]),
-        "left",
-    )
+    joined = first.join(cat, first["product_category"] == cat["category_name"], "left")
     return joined.select(
         first["product_id"],
         first["product_name"].alias("name"),
         cat["category_id"],
-        sup["supplier_id"],
         first["product_price"].alias("price"),
         first["product_weight"].alias("weight"),
         first["product_color"].alias("color"),
@@ -176,34 +172,63 @@ def dim_product(src: DataFrame, categories: DataFrame, suppliers: DataFrame) ->
         first["product_reviews"].alias("reviews"),
         first["product_release_date"].alias("release_date"),
         first["product_expiry_date"].alias("expiry_date"),
+        first["supplier_name"].alias("_sup_name"),
+        first["supplier_city"].alias("_sup_city"),
     )
 
 
-def fact_sales(src: DataFrame, dates: DataFrame, stores: DataFrame) -> DataFrame:
-    """One row per dated ``src`` row, numbered by ``row_id``, with date and store ids looked up.
+def dim_product(src: DataFrame, categories: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """First row of every product id other than 0, linked to its category and supplier."""
+    return attach_supplier(product_base(src, categories), suppliers)
 
-    Unknown customer, seller and product ids stay 0; a sale whose store name is
-    blank gets a NULL store id.
+
+def attach_supplier(products: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """Looks up the supplier id of each product's (supplier name, supplier city)."""
+    sup = suppliers.select(
+        F.col("supplier_id"), F.col("name").alias("_s_name"), F.col("city").alias("_s_city")
+    )
+    joined = products.join(
+        sup, (products["_sup_name"] == sup["_s_name"]) & (products["_sup_city"] == sup["_s_city"]), "left"
+    )
+    return joined.select(
+        "product_id", "name", "category_id", "supplier_id", "price", "weight", "color", "size", "brand",
+        "material", "description", "rating", "reviews", "release_date", "expiry_date",
+    )
+
+
+def fact_base(src: DataFrame, dates: DataFrame) -> DataFrame:
+    """Dated ``src`` rows with their date id: the fact without store id and ``sale_id``.
+
+    Marts that need neither read this view, so they pay for no numbering
+    beyond ``src``; it holds exactly the fact's rows.
     """
-    dated = src.where(F.col("sale_date").isNotNull()).select(
-        "row_id", "sale_date", "customer_id", "seller_id", "product_id",
-        "store_name", "store_city", "sale_quantity", "sale_total_price",
+    dated = src.where(F.col("sale_date").isNotNull())
+    d = dates.select("date_id", "full_date")
+    joined = dated.join(d, dated["sale_date"] == d["full_date"], "left")
+    return joined.select(
+        "row_id", "date_id", "customer_id", "seller_id", "product_id", "store_name", "store_city",
+        F.col("sale_quantity").alias("quantity"), F.col("sale_total_price").alias("total_price"),
     )
-    d = dates.select("date_id", F.col("full_date"))
+
+
+def attach_store(base: DataFrame, stores: DataFrame) -> DataFrame:
+    """Looks up the store id of each sale's (store name, store city); NULL for a blank name."""
     s = stores.select("store_id", F.col("name").alias("_store_name"), F.col("city").alias("_store_city"))
-    joined = dated.join(d, dated["sale_date"] == d["full_date"], "left").join(
-        s,
-        (dated["store_name"] == s["_store_name"]) & (dated["store_city"] == s["_store_city"]),
-        "left",
+    joined = base.join(
+        s, (base["store_name"] == s["_store_name"]) & (base["store_city"] == s["_store_city"]), "left"
     )
-    numbered = number_rows(
-        joined.select(
-            "row_id", "date_id", "customer_id", "seller_id", "product_id", "store_id",
-            F.col("sale_quantity").alias("quantity"), F.col("sale_total_price").alias("total_price"),
-        ),
-        [F.col("row_id").asc()],
-        "sale_id",
+    return joined.select(
+        "row_id", "date_id", "customer_id", "seller_id", "product_id", "store_id", "quantity", "total_price"
     )
+
+
+def fact_sales(src: DataFrame, dates: DataFrame, stores: DataFrame) -> DataFrame:
+    """One row per dated ``src`` row, numbered by ``row_id``, with date and store ids looked up.
+
+    Unknown customer, seller and product ids stay 0; a sale whose store name is
+    blank gets a NULL store id.
+    """
+    numbered = number_rows(attach_store(fact_base(src, dates), stores), [F.col("row_id").asc()], "sale_id")
     return numbered.select(
         "sale_id", "date_id", "customer_id", "seller_id", "product_id", "store_id", "quantity", "total_price"
     )
@@ -245,12 +270,27 @@ class StarModel:
 
     @cached_property
     def dim_product(self) -> DataFrame:
-        return dim_product(self.src, self.dim_product_category, self.dim_supplier)
+        return attach_supplier(self.product_base, self.dim_supplier)
 
     @cached_property
     def fact_sales(self) -> DataFrame:
         return fact_sales(self.src, self.dim_date, self.dim_store)
 
+    @cached_property
+    def fact_base(self) -> DataFrame:
+        """The fact's rows without store id and sale id (see ``fact_base``)."""
+        return fact_base(self.src, self.dim_date)
+
+    @cached_property
+    def fact_with_store(self) -> DataFrame:
+        """The fact's rows with store id but without sale id."""
+        return attach_store(self.fact_base, self.dim_store)
+
+    @cached_property
+    def product_base(self) -> DataFrame:
+        """Product dimension rows without the supplier lookup."""
+        return product_base(self.src, self.dim_product_category)
+
     def table(self, name: str) -> DataFrame:
         """The model table called ``name`` (``src`` or a dimension or the fact)."""
         if name == "src":
