@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pawlytics.plans import approx, audits, marts, refresh, reports
+from pawlytics.plans.staging import staged_rows
 from pawlytics.plans.staging import typed_source as build_typed_source
 from pawlytics.plans.star import StarModel
 from pawlytics.sinks.warehouse import Warehouse, default_root
@@ -21,11 +22,11 @@ from pawlytics.sources.tables import read_raw_sources, read_table
 def model_from_folder(spark: SparkSession, folder: str) -> StarModel:
     """The dimensional model over the raw sources stored in ``folder``."""
     a, b = read_raw_sources(spark, folder)
-    return StarModel(build_typed_source(a, b))
+    return StarModel.from_staged(staged_rows(a, b))
 
 
 def typed_source(spark: SparkSession, folder: str) -> DataFrame:
-    return model_from_folder(spark, folder).src
+    return build_typed_source(*read_raw_sources(spark, folder))
 
 
 def dim_pet_type(spark: SparkSession, folder: str) -> DataFrame:
@@ -189,7 +190,7 @@ def undated_sales_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def entity_attribute_conflicts(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.entity_attribute_conflicts(model_from_folder(spark, folder).src)
+    return audits.entity_attribute_conflicts(model_from_folder(spark, folder).rows)
 
 
 def unknown_key_sales(spark: SparkSession, folder: str) -> DataFrame:

@@ -61,6 +61,37 @@ def typed_projection(extra: tuple[str, ...] = ()) -> list[Column]:
     return cols + [F.col(c) for c in extra]
 
 
+# Raw values that define the staging order, carried by unnumbered staged rows.
+STAGED_ORDER_COLUMNS = ["_o_id", "_source_rank"] + [f"_o_{c}" for c in RAW_TEXT_COLUMNS]
+
+
+def staged_order() -> list[Column]:
+    """The staging order over the raw values carried by ``staged_rows``."""
+    return (
+        [F.col("_o_id").asc_nulls_last(), F.col("_source_rank").asc()]
+        + [F.col(f"_o_{c}").asc_nulls_last() for c in RAW_TEXT_COLUMNS]
+    )
+
+
+def staged_rows(raw_a: DataFrame, raw_b: DataFrame) -> DataFrame:
+    """Typed staging rows without ``row_id``, carrying the raw values of the staging order.
+
+    Choosing a key's first row needs only the staging order, not the numbers
+    themselves, so dimensions and marts built over these rows skip the global
+    numbering; Catalyst prunes the carried raw values wherever no order is used.
+    """
+    raw = union_sources(raw_a, raw_b).withColumn(
+        "_source_rank", F.when(F.col("source") == SOURCE_A, 0).otherwise(1)
+    )
+    typed = typed_columns()
+    return raw.select(
+        *[typed[c].alias(c) for c in SRC_COLUMNS[1:]],
+        F.col("id").alias("_o_id"),
+        "_source_rank",
+        *[F.col(c).alias(f"_o_{c}") for c in RAW_TEXT_COLUMNS],
+    )
+
+
 def typed_source(raw_a: DataFrame, raw_b: DataFrame) -> DataFrame:
     """Builds ``src`` from the raw source-A and source-B tables."""
     raw = union_sources(raw_a, raw_b).withColumn(

@@ -16,14 +16,21 @@ normalisation.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pawlytics.functions.parsing import non_blank
 from pawlytics.operators.numbering import first_row_per_key, number_rows, number_small
+from pawlytics.plans.staging import STAGED_ORDER_COLUMNS, staged_order
+from pawlytics.schema import SRC_COLUMNS
+
+Order = Sequence[Column | str]
+# Order of numbered staging rows.
+ROW_ID: tuple[str, ...] = ("row_id",)
 
 
 def dim_pet_type(src: DataFrame) -> DataFrame:
@@ -42,9 +49,9 @@ def dim_pet_type(src: DataFrame) -> DataFrame:
     )
 
 
-def dim_seller(src: DataFrame) -> DataFrame:
+def dim_seller(src: DataFrame, order: Order = ROW_ID) -> DataFrame:
     """First row of every seller id other than 0."""
-    first = first_row_per_key(src.where(F.col("seller_id") != 0), ["seller_id"], ["row_id"])
+    first = first_row_per_key(src.where(F.col("seller_id") != 0), ["seller_id"], order)
     return first.select(
         "seller_id",
         F.col("seller_first_name").alias("first_name"),
@@ -55,9 +62,9 @@ def dim_seller(src: DataFrame) -> DataFrame:
     )
 
 
-def dim_customer(src: DataFrame, pet_types: DataFrame) -> DataFrame:
+def dim_customer(src: DataFrame, pet_types: DataFrame, order: Order = ROW_ID) -> DataFrame:
     """First row of every customer id other than 0, linked to its pet type pair."""
-    first = first_row_per_key(src.where(F.col("customer_id") != 0), ["customer_id"], ["row_id"])
+    first = first_row_per_key(src.where(F.col("customer_id") != 0), ["customer_id"], order)
     pt = F.broadcast(pet_types)
     joined = first.join(
         pt,
@@ -87,15 +94,15 @@ def dim_product_category(src: DataFrame) -> DataFrame:
 
 
 def _first_row_member_dimension(
-    src: DataFrame, name: str, city: str, out_id: str, attrs: dict[str, str]
+    src: DataFrame, name: str, city: str, out_id: str, attrs: dict[str, str], order: Order
 ) -> DataFrame:
-    first = first_row_per_key(src.where(non_blank(name)), [name, city], ["row_id"])
+    first = first_row_per_key(src.where(non_blank(name)), [name, city], order)
     first = first.select(F.col(name).alias("name"), F.col(city).alias("city"), *[F.col(v).alias(k) for k, v in attrs.items()])
     numbered = number_rows(first, [F.col("name").asc(), F.col("city").asc()], out_id)
     return numbered.withColumn(out_id, F.col(out_id).cast("int"))
 
 
-def dim_supplier(src: DataFrame) -> DataFrame:
+def dim_supplier(src: DataFrame, order: Order = ROW_ID) -> DataFrame:
     """One row per (name, city) supplier with a non-blank name, numbered in that order."""
     d = _first_row_member_dimension(
         src,
@@ -109,11 +116,12 @@ def dim_supplier(src: DataFrame) -> DataFrame:
             "address": "supplier_address",
             "country": "supplier_country",
         },
+        order,
     )
     return d.select("supplier_id", "name", "contact", "email", "phone", "address", "city", "country")
 
 
-def dim_store(src: DataFrame) -> DataFrame:
+def dim_store(src: DataFrame, order: Order = ROW_ID) -> DataFrame:
     """One row per (name, city) store with a non-blank name, numbered in that order."""
     d = _first_row_member_dimension(
         src,
@@ -127,6 +135,7 @@ def dim_store(src: DataFrame) -> DataFrame:
             "phone": "store_phone",
             "email": "store_email",
         },
+        order,
     )
     return d.select("store_id", "name", "location", "city", "state", "country", "phone", "email")
 
@@ -148,13 +157,13 @@ def dim_date(src: DataFrame) -> DataFrame:
     )
 
 
-def product_base(src: DataFrame, categories: DataFrame) -> DataFrame:
+def product_base(src: DataFrame, categories: DataFrame, order: Order = ROW_ID) -> DataFrame:
     """First row of every product id other than 0 with its category, before the supplier lookup.
 
     Queries that do not need ``supplier_id`` read this view, so they do not
     pay for numbering the supplier dimension.
     """
-    first = first_row_per_key(src.where(F.col("product_id") != 0), ["product_id"], ["row_id"])
+    first = first_row_per_key(src.where(F.col("product_id") != 0), ["product_id"], order)
     cat = F.broadcast(categories)
     joined = first.join(cat, first["product_category"] == cat["category_name"], "left")
     return joined.select(
@@ -177,9 +186,11 @@ def product_base(src: DataFrame, categories: DataFrame) -> DataFrame:
     )
 
 
-def dim_product(src: DataFrame, categories: DataFrame, suppliers: DataFrame) -> DataFrame:
+def dim_product(
+    src: DataFrame, categories: DataFrame, suppliers: DataFrame, order: Order = ROW_ID
+) -> DataFrame:
     """First row of every product id other than 0, linked to its category and supplier."""
-    return attach_supplier(product_base(src, categories), suppliers)
+    return attach_supplier(product_base(src, categories, order), suppliers)
 
 
 def attach_supplier(products: DataFrame, suppliers: DataFrame) -> DataFrame:
@@ -196,17 +207,17 @@ def attach_supplier(products: DataFrame, suppliers: DataFrame) -> DataFrame:
     )
 
 
-def fact_base(src: DataFrame, dates: DataFrame) -> DataFrame:
-    """Dated ``src`` rows with their date id: the fact without store id and ``sale_id``.
+def fact_base(src: DataFrame, dates: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Dated staging rows with their date id: the fact without store id and ``sale_id``.
 
-    Marts that need neither read this view, so they pay for no numbering
-    beyond ``src``; it holds exactly the fact's rows.
+    Marts that need neither read this view, so they pay for no numbering; it
+    holds exactly the fact's rows. ``keep`` names extra columns to carry.
     """
     dated = src.where(F.col("sale_date").isNotNull())
     d = dates.select("date_id", "full_date")
     joined = dated.join(d, dated["sale_date"] == d["full_date"], "left")
     return joined.select(
-        "row_id", "date_id", "customer_id", "seller_id", "product_id", "store_name", "store_city",
+        *keep, "date_id", "customer_id", "seller_id", "product_id", "store_name", "store_city",
         F.col("sale_quantity").alias("quantity"), F.col("sale_total_price").alias("total_price"),
     )
 
@@ -217,18 +228,18 @@ def attach_store(base: DataFrame, stores: DataFrame) -> DataFrame:
     joined = base.join(
         s, (base["store_name"] == s["_store_name"]) & (base["store_city"] == s["_store_city"]), "left"
     )
-    return joined.select(
-        "row_id", "date_id", "customer_id", "seller_id", "product_id", "store_id", "quantity", "total_price"
-    )
+    return joined.drop("store_name", "store_city", "_store_name", "_store_city")
 
 
-def fact_sales(src: DataFrame, dates: DataFrame, stores: DataFrame) -> DataFrame:
-    """One row per dated ``src`` row, numbered by ``row_id``, with date and store ids looked up.
+def fact_sales(
+    src: DataFrame, dates: DataFrame, stores: DataFrame, order: Order = ROW_ID, keep: tuple[str, ...] = ("row_id",)
+) -> DataFrame:
+    """One row per dated staging row, numbered in staging order, with date and store ids looked up.
 
     Unknown customer, seller and product ids stay 0; a sale whose store name is
-    blank gets a NULL store id.
+    blank gets a NULL store id. ``keep`` names the columns ``order`` reads.
     """
-    numbered = number_rows(attach_store(fact_base(src, dates), stores), [F.col("row_id").asc()], "sale_id")
+    numbered = number_rows(attach_store(fact_base(src, dates, keep), stores), order, "sale_id")
     return numbered.select(
         "sale_id", "date_id", "customer_id", "seller_id", "product_id", "store_id", "quantity", "total_price"
     )
@@ -236,37 +247,63 @@ def fact_sales(src: DataFrame, dates: DataFrame, stores: DataFrame) -> DataFrame
 
 @dataclass
 class StarModel:
-    """The dimensional model derived from one ``src`` frame; tables build lazily."""
+    """The dimensional model over typed staging rows; tables build lazily.
 
-    src: DataFrame
+    ``rows`` are the typed staging rows and ``order`` the order that decides a
+    key's first row. Over a numbered ``src`` the order is ``row_id``. Over
+    unnumbered staged rows (``staged_rows``) it is the staging order itself,
+    read from the raw columns the rows carry, so dimensions and marts never
+    need the global numbering; only ``src`` and ``fact_sales`` number rows.
+    """
+
+    rows: DataFrame
+    order: list[Column] = field(default_factory=lambda: list(ROW_ID))
+    order_columns: tuple[str, ...] = ("row_id",)
+    numbered: bool = True
+
+    @classmethod
+    def from_src(cls, src: DataFrame) -> "StarModel":
+        """Model over a numbered ``src`` table (for example the stored one)."""
+        return cls(src)
+
+    @classmethod
+    def from_staged(cls, rows: DataFrame) -> "StarModel":
+        """Model over unnumbered staged rows carrying the raw order columns."""
+        return cls(rows, staged_order(), tuple(STAGED_ORDER_COLUMNS), numbered=False)
+
+    @cached_property
+    def src(self) -> DataFrame:
+        if self.numbered:
+            return self.rows
+        return number_rows(self.rows, self.order, "row_id").select(*SRC_COLUMNS)
 
     @cached_property
     def dim_pet_type(self) -> DataFrame:
-        return dim_pet_type(self.src)
+        return dim_pet_type(self.rows)
 
     @cached_property
     def dim_seller(self) -> DataFrame:
-        return dim_seller(self.src)
+        return dim_seller(self.rows, self.order)
 
     @cached_property
     def dim_customer(self) -> DataFrame:
-        return dim_customer(self.src, self.dim_pet_type)
+        return dim_customer(self.rows, self.dim_pet_type, self.order)
 
     @cached_property
     def dim_product_category(self) -> DataFrame:
-        return dim_product_category(self.src)
+        return dim_product_category(self.rows)
 
     @cached_property
     def dim_supplier(self) -> DataFrame:
-        return dim_supplier(self.src)
+        return dim_supplier(self.rows, self.order)
 
     @cached_property
     def dim_store(self) -> DataFrame:
-        return dim_store(self.src)
+        return dim_store(self.rows, self.order)
 
     @cached_property
     def dim_date(self) -> DataFrame:
-        return dim_date(self.src)
+        return dim_date(self.rows)
 
     @cached_property
     def dim_product(self) -> DataFrame:
@@ -274,12 +311,12 @@ class StarModel:
 
     @cached_property
     def fact_sales(self) -> DataFrame:
-        return fact_sales(self.src, self.dim_date, self.dim_store)
+        return fact_sales(self.rows, self.dim_date, self.dim_store, self.order, self.order_columns)
 
     @cached_property
     def fact_base(self) -> DataFrame:
         """The fact's rows without store id and sale id (see ``fact_base``)."""
-        return fact_base(self.src, self.dim_date)
+        return fact_base(self.rows, self.dim_date)
 
     @cached_property
     def fact_with_store(self) -> DataFrame:
@@ -289,7 +326,7 @@ class StarModel:
     @cached_property
     def product_base(self) -> DataFrame:
         """Product dimension rows without the supplier lookup."""
-        return product_base(self.src, self.dim_product_category)
+        return product_base(self.rows, self.dim_product_category, self.order)
 
     def table(self, name: str) -> DataFrame:
         """The model table called ``name`` (``src`` or a dimension or the fact)."""
