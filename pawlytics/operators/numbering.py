@@ -38,9 +38,13 @@ def number_rows(df: DataFrame, order: Sequence[Column], out: str) -> DataFrame:
     The order should be total; rows it cannot tell apart are numbered in an
     arbitrary order, which only matters if they differ in other columns.
     """
-    order = list(order)
+    # Rows the order cannot tell apart (such as many copies of one record) are
+    # spread over range partitions by a per-row id taken before the shuffle;
+    # their relative order is arbitrary either way.
+    order = list(order) + [F.col("_num_tie").asc()]
     staged = (
-        df.repartitionByRange(*order)
+        df.withColumn("_num_tie", F.monotonically_increasing_id())
+        .repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn("_num_pos", F.monotonically_increasing_id())
     )
@@ -55,7 +59,7 @@ def number_rows(df: DataFrame, order: Sequence[Column], out: str) -> DataFrame:
     return (
         staged.join(F.broadcast(offsets), "_num_part")
         .withColumn(out, (F.col("_num_base") + local + F.lit(1)).cast("long"))
-        .drop("_num_pos", "_num_part", "_num_base")
+        .drop("_num_pos", "_num_part", "_num_base", "_num_tie")
     )
 
 

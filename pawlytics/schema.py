@@ -151,14 +151,16 @@ SORT_KEYS = {
     "dim_date": ["date_id"],
     "dim_product": ["product_id"],
     "fact_sales": ["sale_id"],
-    "mart_sales_by_product": ["revenue_rank"],
-    "mart_sales_by_customer": ["revenue_rank"],
-    "mart_customers_by_country": ["country_rank"],
+    # Ranks repeat on ties, so the entity key follows the rank to keep a heavily
+    # tied rank from landing in one range partition.
+    "mart_sales_by_product": ["revenue_rank", "product_id"],
+    "mart_sales_by_customer": ["revenue_rank", "customer_id"],
+    "mart_customers_by_country": ["country_rank", "country"],
     "mart_sales_by_time": ["year", "month"],
-    "mart_sales_by_store": ["revenue_rank"],
-    "mart_sales_by_supplier": ["revenue_rank"],
-    "mart_suppliers_by_country": ["country_rank"],
-    "mart_product_quality": ["rating_rank"],
+    "mart_sales_by_store": ["revenue_rank", "store_id"],
+    "mart_sales_by_supplier": ["revenue_rank", "supplier_id"],
+    "mart_suppliers_by_country": ["country_rank", "supplier_country"],
+    "mart_product_quality": ["rating_rank", "product_id"],
 }
 
 DIMENSIONS = [
