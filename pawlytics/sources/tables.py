@@ -27,9 +27,13 @@ def conform_raw(df: DataFrame) -> DataFrame:
 
 
 def read_raw_sources(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Reads the raw source tables ``pet_sales_a`` and ``pet_sales_b`` of a folder."""
-    a = conform_raw(read_table(spark, folder, "pet_sales_a"))
-    b = conform_raw(read_table(spark, folder, "pet_sales_b"))
+    """Reads the raw source tables ``pet_sales_a`` and ``pet_sales_b`` of a folder.
+
+    The declared record layout is given to the reader, which then reads the 50
+    columns by name without inferring the schema from the files first.
+    """
+    a = spark.read.schema(RAW_SCHEMA).parquet(os.path.join(folder, "pet_sales_a.parquet"))
+    b = spark.read.schema(RAW_SCHEMA).parquet(os.path.join(folder, "pet_sales_b.parquet"))
     return a, b
 
 

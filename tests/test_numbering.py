@@ -49,3 +49,22 @@ def test_running_sum_across_blocks(spark):
     for f, n, v in data:
         acc[f] = acc.get(f, 0) + v
         assert out[(f, n)] == acc[f]
+
+
+def test_copies_of_one_row_spread_and_number_densely(spark):
+    # A third of the rows are copies of one record, as a block loaded many times.
+    data = [(5, "same")] * 1000 + [(i % 50, f"r{i}") for i in range(2000)]
+    df = spark.createDataFrame(data, "k int, v string").repartition(6)
+    numbered = number_rows(df, [F.col("k").asc(), F.col("v").asc()], "n")
+    got = sorted((r["n"], r["k"], r["v"]) for r in numbered.collect())
+    expected = sorted(data)
+    assert [n for n, _, _ in got] == list(range(1, len(data) + 1))
+    assert [(k, v) for _, k, v in got] == expected
+    spread = (
+        df.withColumn("_tie", F.monotonically_increasing_id())
+        .repartitionByRange(8, "k", "v", "_tie")
+        .where(F.col("v") == "same")
+        .groupBy(F.spark_partition_id().alias("p"))
+        .count()
+    )
+    assert spread.count() > 1
