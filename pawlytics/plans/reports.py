@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pawlytics.functions.money import cents, to_money
+from pawlytics.functions.money import cents
 from pawlytics.functions.parsing import full_name, unknown_if_null
 from pawlytics.operators.numbering import rank_desc
 from pawlytics.plans.marts import combine_totals, exact_mean, sales_totals

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime
 import math
 
-from pyspark.sql import functions as F
 
 from pawlytics.functions.money import cents, money_avg, money_sum
 from pawlytics.functions.parsing import full_name, parse_date, parse_double, parse_int
