@@ -83,14 +83,21 @@ def load_source_a(spark: SparkSession, paths: Sequence[str], multi_line: bool =
 
 
 def load_source_b(spark: SparkSession, paths: Sequence[str], multi_line: bool = True) -> DataFrame:
-    """Reads source-B CSV files, binding fields by header name; a missing file fails."""
+    """Reads source-B CSV files, binding fields by header name; a missing file fails.
+
+    The reader checks every file's header against the column names
+    (``enforceSchema=false``), so a file whose header does not fit fails the
+    load instead of having its fields bound to the wrong columns.
+    """
     missing = [p for p in paths if not path_exists(spark, p)]
     if missing:
         raise FileNotFoundError(f"CSV files not found: {missing}")
-    rows = spark.read.options(**reader_options(multi_line)).csv(list(paths))
-    absent = [c for c in RAW_COLUMNS if c not in rows.columns]
-    if absent:
-        raise ValueError(f"CSV header lacks columns {absent}")
+    rows = (
+        spark.read.schema(TEXT_SCHEMA)
+        .options(**reader_options(multi_line))
+        .option("enforceSchema", "false")
+        .csv(list(paths))
+    )
     text = [F.coalesce(F.col(c), F.lit("")).alias(c) for c in RAW_COLUMNS]
     typed = rows.select(*text)
     return typed.select(

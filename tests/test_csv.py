@@ -113,3 +113,12 @@ def test_file_loaders_match_line_table(spark, tmp_path):
     assert as_set(b.collect()) == as_set(parse_source_b(lines).collect())
     with pytest.raises(FileNotFoundError):
         csv_files.load_source_b(spark, paths + [str(tmp_path / "missing.csv")])
+
+
+def test_source_b_file_with_other_header_fails(spark, tmp_path):
+    names = list(RAW_COLUMNS)
+    names[1], names[2] = names[2], names[1]
+    p = tmp_path / "swapped.csv"
+    p.write_bytes((",".join(names) + "\n" + record("1", "d") + "\n").encode())
+    with pytest.raises(Exception):
+        csv_files.load_source_b(spark, [str(p)]).collect()
