@@ -26,3 +26,11 @@ def test_first_row_limit_runs_before_the_shuffle(spark):
 def test_scan_reads_only_needed_columns(spark, small_dir):
     text = plan_text(jobs.undated_sales_quarantine(spark, small_dir))
     assert "ReadSchema" in text and "product_description" not in text
+
+
+def test_time_mart_needs_no_global_numbering(spark, small_dir):
+    tracker = spark.sparkContext.statusTracker()
+    before = len(tracker.getJobIdsForGroup())
+    df = jobs.mart_sales_by_time(spark, small_dir)
+    assert len(tracker.getJobIdsForGroup()) == before, "building the plan ran jobs"
+    assert "rangepartitioning" not in plan_text(df).lower()
