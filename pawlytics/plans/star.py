@@ -239,7 +239,18 @@ def fact_sales(
     Unknown customer, seller and product ids stay 0; a sale whose store name is
     blank gets a NULL store id. ``keep`` names the columns ``order`` reads.
     """
-    numbered = number_rows(attach_store(fact_base(src, dates, keep), stores), order, "sale_id")
+    if tuple(keep) == ROW_ID:
+        numbered = number_rows(attach_store(fact_base(src, dates, keep), stores), order, "sale_id")
+    else:
+        # Wide order columns: number the dated rows first, then drop the order
+        # columns and look up date and store ids on narrow rows, so no join
+        # shuffles the raw values.
+        dated = src.where(F.col("sale_date").isNotNull()).select(
+            *keep, "sale_date", "customer_id", "seller_id", "product_id", "store_name", "store_city",
+            "sale_quantity", "sale_total_price",
+        )
+        narrow = number_rows(dated, order, "sale_id").drop(*keep)
+        numbered = attach_store(fact_base(narrow, dates, ("sale_id",)), stores)
     return numbered.select(
         "sale_id", "date_id", "customer_id", "seller_id", "product_id", "store_id", "quantity", "total_price"
     )
