@@ -266,3 +266,7 @@ def repeat_customer_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 def store_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
     return reports.store_monthly_trend(model_from_folder(spark, folder))
+
+
+def seller_country_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.seller_country_ranking(model_from_folder(spark, folder))

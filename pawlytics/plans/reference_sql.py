@@ -557,3 +557,12 @@ STORE_MONTHLY_TREND_SQL = _with(
 FROM fact_sales f JOIN dim_date d ON f.date_id = d.date_id JOIN dim_store s ON f.store_id = s.store_id
 GROUP BY s.store_id, s.name, d.year, d.month"""
 )
+
+SELLER_COUNTRY_RANKING_SQL = _with(
+    f"""SELECT coalesce(s.country, 'Unknown') AS seller_country, count(DISTINCT s.seller_id) AS seller_count,
+       count(*) AS total_orders, {cents(f"sum({_M})")} AS total_revenue,
+       CAST(rank() OVER (ORDER BY sum({_M}) DESC NULLS LAST) AS BIGINT) AS country_rank
+FROM fact_sales f JOIN dim_seller s ON f.seller_id = s.seller_id
+GROUP BY s.country
+ORDER BY country_rank, seller_country"""
+)

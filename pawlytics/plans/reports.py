@@ -305,3 +305,27 @@ def store_monthly_trend(model: StarModel) -> DataFrame:
         cents("revenue").alias("total_revenue"),
         cents(exact_mean("revenue", "priced")).alias("avg_basket"),
     )
+
+
+def seller_country_ranking(model: StarModel) -> DataFrame:
+    """Sales clerks' countries ranked by revenue, in rank order.
+
+    Groups are the sellers' exact country values; NULL is its own group and is
+    shown as 'Unknown' afterwards. Sales are aggregated per seller first.
+    """
+    totals = sales_totals(model.fact_base.where(F.col("seller_id") != 0), ["seller_id"])
+    per_seller = totals.join(model.dim_seller.select("seller_id", "country"), "seller_id")
+    grouped = per_seller.groupBy("country").agg(
+        F.count(F.lit(1)).alias("seller_count"),
+        F.sum("orders").alias("total_orders"),
+        F.try_sum("revenue").alias("_measure"),
+    )
+    ranked = rank_desc(grouped, "_measure", "country_rank", ["country"])
+    shaped = ranked.select(
+        unknown_if_null("country").alias("seller_country"),
+        F.col("seller_count").cast("long"),
+        F.col("total_orders").cast("long"),
+        cents("_measure").alias("total_revenue"),
+        F.col("country_rank").cast("long"),
+    )
+    return shaped.orderBy(F.col("country_rank").asc(), F.col("seller_country").asc())

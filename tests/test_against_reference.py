@@ -14,7 +14,7 @@ from oracle import assert_same
 ORDERED = {
     "top_products", "top_customers", "top_stores", "top_suppliers", "top_rated_products",
     "most_reviewed_products", "top_products_by_quantity", "lowest_rated_products", "sales_trend",
-    "customer_country_ranking", "supplier_country_ranking", "table_row_counts",
+    "customer_country_ranking", "supplier_country_ranking", "table_row_counts", "seller_country_ranking",
 }
 NAMES = sorted(
     n[: -len("_SQL")].lower() for n in dir(ref) if n.endswith("_SQL") and hasattr(jobs, n[: -len("_SQL")].lower())
