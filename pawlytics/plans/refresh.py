@@ -33,8 +33,10 @@ _MODEL_ORDER = [
     "dim_supplier", "dim_store", "dim_date", "dim_product", "fact_sales",
 ]
 
-# Tables numbered by ``number_rows``, which leaves them range-partitioned in key order.
-_NUMBERED = {"dim_supplier", "dim_store", "fact_sales"}
+# Tables already in key order when built: ``number_rows`` leaves them
+# range-partitioned in key order, and the bounded dimensions numbered by one
+# ordered window come out as a single sorted partition.
+_PRESORTED = {"dim_supplier", "dim_store", "fact_sales", "dim_pet_type", "dim_product_category", "dim_date"}
 
 MODEL_ENTRIES = [(STAGING, "src")] + [(STAR, t) for t in MODEL_TABLES]
 MART_ENTRIES = [(REPORTS, m) for m in MARTS]
@@ -56,7 +58,7 @@ def build_star_model(raw_a: DataFrame, raw_b: DataFrame, wh: Warehouse) -> DataF
     wh.write(STAGING, "src", typed_source(raw_a, raw_b), SORT_KEYS["src"], presorted=True)
     model = StarModel(wh.read(STAGING, "src"))
     for name in _MODEL_ORDER:
-        wh.write(STAR, name, model.table(name), SORT_KEYS[name], presorted=name in _NUMBERED)
+        wh.write(STAR, name, model.table(name), SORT_KEYS[name], presorted=name in _PRESORTED)
         model.__dict__[name] = wh.read(STAR, name)
     return wh.row_counts(MODEL_ENTRIES)
 
