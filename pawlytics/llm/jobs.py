@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pawlytics.llm import byte_tokens, language, mixing, piece_tokens
+from pawlytics.llm import byte_tokens, language, licenses, mixing, piece_tokens
+from pawlytics.llm import personal_data as personal_data_spans
 
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,3 +34,13 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learned from three quarters of the labelled ones."""
     return language.identify_documents(spark.read.parquet(f"{folder}/documents.parquet"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """License phrases and notices in every document."""
+    return licenses.scan(spark.read.parquet(f"{folder}/documents.parquet"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts by kind, and the places of all spans."""
+    return personal_data_spans.digest(personal_data_spans.find(spark.read.parquet(f"{folder}/documents.parquet")))

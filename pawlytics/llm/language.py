@@ -19,6 +19,7 @@ from pyspark.ml.classification import LinearSVC
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType
 
 from pawlytics.operators.lineage import materialize
 
@@ -53,7 +54,7 @@ def describe(text: str) -> np.ndarray:
     return counts / np.linalg.norm(counts)
 
 
-@F.pandas_udf("array<float>")
+@F.pandas_udf(ArrayType(FloatType()))
 def _described(texts: pd.Series) -> pd.Series:
     return texts.map(describe)
 
