@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pawlytics.llm import byte_tokens, language, licenses, mixing, piece_tokens
+from pawlytics.llm import byte_tokens, jaccard_join, language, licenses, mixing, piece_tokens
 from pawlytics.llm import personal_data as personal_data_spans
 
 
@@ -44,3 +44,8 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document: counts by kind, and the places of all spans."""
     return personal_data_spans.digest(personal_data_spans.find(spark.read.parquet(f"{folder}/documents.parquet")))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Classes of documents that share at least four fifths of their five-word shingles."""
+    return jaccard_join.near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"))
