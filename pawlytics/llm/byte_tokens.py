@@ -17,6 +17,7 @@ from functools import cache
 from hashlib import sha256
 from itertools import chain
 
+import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import Column, DataFrame
@@ -126,7 +127,7 @@ def encode(text: Column, rank_path: str | None = None) -> Column:
     @F.pandas_udf("array<int>")
     def ids(texts: pd.Series) -> pd.Series:
         codec = _codec(ranks)
-        return pd.Series([codec.encode(t) for t in texts], dtype="object")
+        return pd.Series([np.array(codec.encode(t), np.int32) for t in texts], dtype="object")
 
     return ids(text)
 

@@ -235,3 +235,18 @@ def near_duplicates(
     return rows.select("doc_id", "node").join(nodes, "node", "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
     )
+
+
+def keep_one_of_each(documents: DataFrame) -> DataFrame:
+    """``documents`` with only the row of the smallest doc_id from each class of near duplicates.
+
+    Rows without an id are kept, and of rows that repeat an id with the same text one is.
+    """
+    found = materialize(near_duplicates(documents))
+    others = materialize(found.where("doc_id != class_id").select("doc_id").distinct())
+    repeated = materialize(found.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id"))
+    kept = documents.join(others, "doc_id", "left_anti").select(documents.columns)
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(repeated, "doc_id", "left_semi").select(documents.columns).dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, "doc_id", "left_anti").select(documents.columns).unionByName(once)

@@ -10,7 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pawlytics.llm import byte_tokens, jaccard_join, language, licenses, mixing, piece_tokens
+from pawlytics.llm import (
+    byte_tokens,
+    exact_search,
+    jaccard_join,
+    language,
+    licenses,
+    mixing,
+    piece_tokens,
+    prefix_forest,
+)
 from pawlytics.llm import personal_data as personal_data_spans
 
 
@@ -49,3 +58,13 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Classes of documents that share at least four fifths of their five-word shingles."""
     return jaccard_join.near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings found for every twentieth one."""
+    return prefix_forest.search_embeddings(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def top_embedding_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 largest inner products of every twentieth embedding, exactly, on whole-number components."""
+    return exact_search.search_embeddings(spark.read.parquet(f"{folder}/embeddings.parquet"))
