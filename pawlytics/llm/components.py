@@ -16,7 +16,7 @@ def components(edges: DataFrame) -> DataFrame:
     log(nodes) rounds. Loops and repeated edges do no harm. Every round is
     written to the shared checkpoint folder, and only its totals reach the driver.
     """
-    edges, before = edges.select("a", "b").distinct(), None
+    edges, before = materialize(edges.select("a", "b").distinct()), None
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))

@@ -105,7 +105,7 @@ def _children(members: DataFrame) -> DataFrame:
     second = F.pmod(first + 1 + F.pmod(F.xxhash64("path", F.lit(2)), F.lit(PLACES - 1)), F.lit(PLACES))
     held = lambda place: F.substring("sketch", (4 * place + 1).cast("int"), F.lit(4))
     child: list[Column] = [F.xxhash64("path", place, held(place)) for place in (first, second)]
-    return members.select("node", F.explode(F.array(*child)).alias("path"))
+    return members.select("node", F.col("size").alias("parent"), F.explode(F.array(*child)).alias("path"))
 
 
 def _close(floor: float):
@@ -128,9 +128,10 @@ def _close(floor: float):
 def candidate_links(nodes: DataFrame, threshold: float, recall: float, small: int = 64, depth: int = 6) -> DataFrame:
     """Links (a, b) that tie together the ``nodes`` (node, sketch) with similar sketches.
 
-    A bucket of more than ``small`` nodes is split again. One that is still
-    large after ``depth`` splits holds nodes that agree in all places sampled;
-    it is tied together as it is, which can only add work for the exact check.
+    A bucket of more than ``small`` nodes is split again, unless it kept half of
+    the bucket that it came from: then its nodes agree too often to be parted,
+    and it is tied together as it is. That also holds for what is still large
+    after ``depth`` splits. It can only add work for the exact check.
     """
     missed = 0.0
     for _ in range(depth):
@@ -138,20 +139,23 @@ def candidate_links(nodes: DataFrame, threshold: float, recall: float, small: in
     runs = max(1, math.ceil(math.log(1 - recall) / math.log(missed)))
     floor = threshold - 4 * math.sqrt(threshold * (1 - threshold) / PLACES)
     members = nodes.select("node", "sketch", F.explode(F.array(*[F.lit(r).cast("long") for r in range(runs)])).alias("path"))
-    links = []
+    members, links = members.withColumn("size", F.lit(1 << 62)), []
     for level in range(depth):
         members = _children(members)
-        sizes = members.groupBy("path").agg(F.count("*").alias("size"), F.min("node").alias("least")).where("size > 1")
-        members = materialize(members.join(sizes, "path"))
+        sizes = members.groupBy("path").agg(
+            F.count("*").alias("size"), F.min("node").alias("least"), F.max("parent").alias("whole")
+        )
+        members = materialize(members.drop("parent").join(sizes.where("size > 1"), "path"))
         few = members.where(F.col("size") <= small).join(nodes, "node")
         few = few.groupBy("path").agg(F.collect_list(F.struct("node", "sketch")).alias("members"))
         links.append(few.select("members").mapInPandas(_close(floor), "a binary, b binary"))
         members = members.where(F.col("size") > small)
+        kept = F.lit(level == depth - 1) | (F.col("size") * 2 > F.col("whole"))
+        links.append(members.where(kept).select(F.col("node").alias("a"), F.col("least").alias("b")))
+        members = members.where(~kept)
         if members.isEmpty():
             break
-        if level == depth - 1:
-            links.append(members.select(F.col("node").alias("a"), F.col("least").alias("b")))
-        members = members.select("node", "path").join(nodes, "node")
+        members = members.select("node", "path", "size").join(nodes, "node")
     return reduce(DataFrame.unionByName, links)
 
 
@@ -216,8 +220,12 @@ def near_duplicates(
     )
     family = materialize(family.join(sizes, "root").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int")))
 
+    # At most a million buckets of row hashes keep most other texts out of the join below.
+    bucket = lambda hashed: F.pmod(hashed, F.lit(1 << 20)).cast("int")
+    wanted = F.broadcast(family.select(bucket(F.col("row")).alias("bucket")).distinct())
+    texts = documents.select(row.alias("row"), "text").join(wanted, bucket(F.col("row")) == F.col("bucket"), "left_semi")
     of_text = F.pandas_udf(lambda texts: texts.map(lambda t: shingles(t, words).tobytes()), "binary")
-    sets = documents.select(row.alias("row"), "text").join(family, "row").withColumn("shingles", of_text("text"))
+    sets = texts.join(family, "row").withColumn("shingles", of_text("text"))
     sets = sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     sets = sets.select(
         "root", "node", "copies", "block", "shingles", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right")
