@@ -41,9 +41,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every text: doc_id, lang, source, n_tokens, ids, and whether they decode to the same text."""
-    encoded = docs.select("doc_id", "lang", "source", "text", byte_tokens.encode(F.col("text")).alias("ids"))
-    lossless = byte_tokens.decode(F.col("ids")) == F.coalesce("text", F.lit("")).cast("binary")
-    return encoded.select("doc_id", "lang", "source", F.size("ids").alias("n_tokens"), "ids", lossless.alias("lossless"))
+    return byte_tokens.encode_rows(docs.select("doc_id", "lang", "source", "text"))
 
 
 STAGES = [

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import cache
 from hashlib import sha256
 from itertools import chain
@@ -22,6 +22,7 @@ import pandas as pd
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType, StructField, StructType
 
 from pawlytics.llm.memo import Memo
 
@@ -36,13 +37,13 @@ POSITION_BITS = 32
 class ByteCodec:
     """Encodes texts to the ids of a ranked byte vocabulary and decodes ids to bytes."""
 
-    def __init__(self, rank_file: bytes, pattern: str = SPLIT_PATTERN):
+    def __init__(self, rank_file: bytes, pattern: str = SPLIT_PATTERN, remembered: int = 600_000):
         pairs = (line.split() for line in rank_file.splitlines() if line)
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.split = regex.compile(pattern).findall
         self.fragments = regex.compile(FRAGMENT_PATTERN).findall if pattern == SPLIT_PATTERN else lambda text: [text]
-        self.memo = Memo(self.encode_fragment)
+        self.memo = Memo(self.encode_fragment, remembered)
 
     def encode(self, text: str | None) -> list[int]:
         ids = list(chain.from_iterable(map(self.memo.__getitem__, self.fragments(text or ""))))
@@ -110,8 +111,8 @@ class ByteCodec:
 
 
 @cache
-def _codec(rank_file: bytes) -> ByteCodec:
-    return ByteCodec(rank_file)
+def _codec(rank_file: bytes, remembered: int = 600_000) -> ByteCodec:
+    return ByteCodec(rank_file, remembered=remembered)
 
 
 def _rank_file(path: str | None) -> bytes:
@@ -164,3 +165,27 @@ def round_trip_digests(documents: DataFrame, rank_path: str | None = None) -> Da
         return pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
 
     return documents.select("doc_id", digests("text").alias("digest")).select("doc_id", "digest.*")
+
+
+def encode_rows(rows: DataFrame, rank_path: str | None = None, at_once: int = 250) -> DataFrame:
+    """``rows`` with ``text`` replaced by n_tokens, ids, and lossless: whether the ids decode to the same text.
+
+    A null text has no ids. The ids leave the task after every ``at_once`` rows,
+    and fewer fragments are remembered than where only digests are made, so
+    that a worker needs little memory.
+    """
+    ranks = _rank_file(rank_path)
+    kept = [field for field in rows.schema.fields if field.name != "text"]
+
+    def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        codec = _codec(ranks, 150_000)
+        for batch in batches:
+            for at in range(0, len(batch), at_once):
+                some = batch.iloc[at : at + at_once]
+                texts = ["" if text is None else text for text in some["text"]]
+                ids = [np.array(codec.encode(text), np.int32) for text in texts]
+                same = [codec.decode(own.tolist()) == text.encode() for own, text in zip(ids, texts, strict=True)]
+                yield some.drop(columns="text").assign(n_tokens=list(map(len, ids)), ids=ids, lossless=same)
+
+    added = [StructField("n_tokens", LongType()), StructField("ids", ArrayType(IntegerType())), StructField("lossless", BooleanType())]
+    return rows.mapInPandas(encoded, StructType([*kept, *added]))
