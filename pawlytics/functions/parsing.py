@@ -13,14 +13,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Integer text: optional sign and ASCII digits, surrounded by optional spaces.
-INT_PATTERN = r"^ *[+-]?[0-9]+ *$"
+INT_PATTERN = r"^ *[+-]?[0-9]+ *\z"
 # Double text: decimal or exponent notation, or NaN / Infinity, with optional spaces.
 DOUBLE_PATTERN = (
     r"^ *([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
-    r"|(?i:nan)|[+-]?(?i:inf|infinity)) *$"
+    r"|(?i:nan)|[+-]?(?i:inf|infinity)) *\z"
 )
 # Date text: month/day/four-digit year, month and day of one or two digits.
-DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 DATE_FORMAT = "M/d/yyyy"
 
 

@@ -14,7 +14,7 @@ from pawlytics.plans import approx, audits, marts, refresh, reports
 from pawlytics.plans.staging import staged_rows
 from pawlytics.plans.staging import typed_source as build_typed_source
 from pawlytics.plans.star import StarModel
-from pawlytics.sinks.warehouse import Warehouse, default_root
+from pawlytics.sinks.warehouse import Releases, default_root
 from pawlytics.sources import csv_lines
 from pawlytics.sources.tables import read_raw_sources, read_table
 
@@ -201,37 +201,44 @@ def mart_revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return audits.mart_revenue_reconciliation(model_from_folder(spark, folder))
 
 
-def _warehouse(spark: SparkSession, folder: str, root: str | None) -> Warehouse:
-    return Warehouse(spark, root or default_root(spark, folder))
+def _releases(spark: SparkSession, folder: str, root: str | None) -> Releases:
+    return Releases(spark, root or default_root(spark, folder))
 
 
 def build_star_model(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Stores src, the dimensions and the fact under the warehouse root; returns row counts."""
-    return refresh.build_star_model(*read_raw_sources(spark, folder), _warehouse(spark, folder, root))
+    """Stores src, the dimensions and the fact in a new build under ``root``; returns row counts."""
+    return refresh.build_star_model(*read_raw_sources(spark, folder), _releases(spark, folder, root).start())
 
 
 def build_report_marts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Rebuilds the stored model from ``folder``, then stores the marts; returns mart row counts."""
-    wh = _warehouse(spark, folder, root)
-    refresh.build_star_model(*read_raw_sources(spark, folder), wh)
-    return refresh.build_report_marts(wh)
+    """Stores and publishes the model of ``folder`` with its marts; returns mart row counts."""
+    releases = _releases(spark, folder, root)
+    build = releases.start()
+    refresh.build_star_model(*read_raw_sources(spark, folder), build)
+    counts = refresh.build_report_marts(build)
+    releases.publish(build)
+    return counts
 
 
 def full_refresh(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Counts the sources, rebuilds staging, model and marts; returns all stored row counts."""
-    return refresh.full_refresh(*read_raw_sources(spark, folder), _warehouse(spark, folder, root))
+    """Counts the sources, builds and publishes staging, model and marts; returns all stored row counts."""
+    releases = _releases(spark, folder, root)
+    build = releases.start()
+    counts = refresh.full_refresh(*read_raw_sources(spark, folder), build)
+    releases.publish(build)
+    return counts
 
 
 def table_row_counts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Builds model and marts from ``folder``, then lists the stored tables with row counts."""
-    wh = refresh.build_all(spark, *read_raw_sources(spark, folder), root or default_root(spark, folder))
-    return refresh.table_row_counts(wh)
+    """Builds and publishes model and marts from ``folder``, then lists the stored tables with row counts."""
+    releases = _releases(spark, folder, root)
+    return refresh.table_row_counts(releases.publish(refresh.build_all(*read_raw_sources(spark, folder), releases.start())))
 
 
 def model_invariant_checks(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Builds model and marts from ``folder``, then checks their structural laws."""
-    wh = refresh.build_all(spark, *read_raw_sources(spark, folder), root or default_root(spark, folder))
-    return refresh.model_invariant_checks(wh)
+    build = _releases(spark, folder, root).start()
+    return refresh.model_invariant_checks(refresh.build_all(*read_raw_sources(spark, folder), build))
 
 
 def load_csv_source_a(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pawlytics.functions.money import cents, to_money
+from pawlytics.functions.money import cents, to_money, total
 from pawlytics.functions.parsing import is_blank, parse_date, parse_double, parse_int
 from pawlytics.plans.star import StarModel
 from pawlytics.schema import DATE_COLUMNS, DOUBLE_COLUMNS, INT_COLUMNS, RAW_COLUMNS
@@ -187,7 +187,7 @@ def fact_flags(model: StarModel) -> DataFrame:
         (F.col("customer_id") == 0).alias("no_customer"),
         (F.col("seller_id") == 0).alias("no_seller"),
         F.col("store_id").isNull().alias("no_store"),
-    ).agg(F.count(F.lit(1)).alias("rows"), F.try_sum(money).alias("revenue"))
+    ).agg(F.count(F.lit(1)).alias("rows"), total(money).alias("revenue"))
     products = model.dim_product.select("product_id", F.lit(True).alias("in_product"), "supplier_id")
     return grouped.join(products, "product_id", "left").select(
         "rows", "revenue", "no_customer", "no_seller", "no_store",
@@ -197,10 +197,10 @@ def fact_flags(model: StarModel) -> DataFrame:
 
 
 def _conditional_totals(flags: DataFrame, conditions: dict[str, F.Column]) -> DataFrame:
-    aggs = [F.sum("rows").alias("_all_rows"), F.try_sum("revenue").alias("_all_revenue")]
+    aggs = [F.sum("rows").alias("_all_rows"), total("revenue").alias("_all_revenue")]
     for i, cond in enumerate(conditions.values()):
         aggs.append(F.sum(F.when(cond, F.col("rows")).otherwise(0)).alias(f"_r{i}"))
-        aggs.append(F.try_sum(F.when(cond, F.col("revenue"))).alias(f"_m{i}"))
+        aggs.append(total(F.when(cond, F.col("revenue"))).alias(f"_m{i}"))
     wide = flags.agg(*aggs)
     rows = [
         F.struct(F.lit(name).alias("name"), F.col(f"_r{i}").alias("n"), F.col(f"_m{i}").alias("m"))

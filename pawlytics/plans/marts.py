@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pawlytics.functions.money import cents, to_money
+from pawlytics.functions.money import cents, exact_mean, to_money, total
 from pawlytics.functions.parsing import full_name, unknown_if_null
 from pawlytics.operators.numbering import rank_desc
 from pawlytics.plans.star import StarModel
@@ -30,25 +30,18 @@ def sales_totals(fact: DataFrame, keys: list[str]) -> DataFrame:
     money = to_money("total_price")
     return fact.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("orders"),
-        F.try_sum("quantity").alias("units"),
-        F.try_sum(money).alias("revenue"),
+        F.sum("quantity").alias("units"),
+        total(money).alias("revenue"),
         F.count(money).alias("priced"),
     )
 
 
-def exact_mean(total: Column | str, n: Column | str) -> Column:
-    """Exact decimal mean of a sum over ``n`` values; NULL when ``n`` is 0."""
-    total = F.col(total) if isinstance(total, str) else total
-    n = F.col(n) if isinstance(n, str) else n
-    return F.when(n > 0, total / n.cast("decimal(20,0)"))
-
-
 def combine_totals(df: DataFrame, keys: list[str]) -> DataFrame:
     """Rolls per-entity totals up to coarser keys (sums of the partial totals)."""
     return df.groupBy(*keys).agg(
         F.sum("orders").alias("orders"),
-        F.try_sum("units").alias("units"),
-        F.try_sum("revenue").alias("revenue"),
+        F.sum("units").alias("units"),
+        total("revenue").alias("revenue"),
         F.sum("priced").alias("priced"),
     )
 
@@ -111,7 +104,7 @@ def mart_customers_by_country(model: StarModel) -> DataFrame:
     grouped = per_customer.groupBy("country").agg(
         F.count(F.lit(1)).alias("customer_count"),
         F.sum("orders").alias("total_orders"),
-        F.try_sum("revenue").alias("revenue"),
+        total("revenue").alias("revenue"),
         F.sum("priced").alias("priced"),
     )
     ranked = rank_desc(grouped, "customer_count", "country_rank", ["country"])
@@ -193,8 +186,8 @@ def mart_sales_by_supplier(model: StarModel) -> DataFrame:
     per_product = product_supplier_totals(model)
     price = to_money("price")
     grouped = per_product.groupBy("supplier_id", "supplier_name", "supplier_country").agg(
-        F.try_sum("revenue").alias("_measure"),
-        F.try_sum(price * F.col("orders")).alias("_price_sum"),
+        total("revenue").alias("_measure"),
+        F.sum(price * F.col("orders")).alias("_price_sum"),
         F.sum(F.when(price.isNotNull(), F.col("orders"))).alias("_price_n"),
         F.count(F.lit(1)).alias("product_count"),
     )
@@ -215,7 +208,7 @@ def mart_suppliers_by_country(model: StarModel) -> DataFrame:
     grouped = per_product.groupBy("supplier_country").agg(
         F.count_distinct("supplier_id").alias("supplier_count"),
         F.count(F.lit(1)).alias("product_count"),
-        F.try_sum("revenue").alias("_measure"),
+        total("revenue").alias("_measure"),
     )
     ranked = rank_desc(grouped, "_measure", "country_rank", ["supplier_country"])
     return ranked.select(

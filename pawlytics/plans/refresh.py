@@ -4,14 +4,14 @@
 the global numbering run once and the nine model tables scan the stored copy.
 Each dimension is read back from storage before a later table looks it up, so
 keys in the fact and in the product dimension are exactly the stored keys.
-All tables are replaced as a whole on every run.
+Every run writes to a warehouse of its own.
 """
 
 from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pawlytics.plans.audits import source_row_counts
@@ -33,10 +33,8 @@ _MODEL_ORDER = [
     "dim_supplier", "dim_store", "dim_date", "dim_product", "fact_sales",
 ]
 
-# Tables already in key order when built: ``number_rows`` leaves them
-# range-partitioned in key order, and the bounded dimensions numbered by one
-# ordered window come out as a single sorted partition.
-_PRESORTED = {"dim_supplier", "dim_store", "fact_sales", "dim_pet_type", "dim_product_category", "dim_date"}
+# Dimensions of bounded size that one ordered window numbers: they come out as a single sorted partition.
+_PRESORTED = {"dim_pet_type", "dim_product_category", "dim_date"}
 
 MODEL_ENTRIES = [(STAGING, "src")] + [(STAR, t) for t in MODEL_TABLES]
 MART_ENTRIES = [(REPORTS, m) for m in MARTS]
@@ -55,7 +53,7 @@ def stored_model(wh: Warehouse) -> StarModel:
 
 def build_star_model(raw_a: DataFrame, raw_b: DataFrame, wh: Warehouse) -> DataFrame:
     """Builds and stores ``src``, the eight dimensions and the fact; returns their row counts."""
-    wh.write(STAGING, "src", typed_source(raw_a, raw_b), SORT_KEYS["src"], presorted=True)
+    wh.write(STAGING, "src", typed_source(raw_a, raw_b), SORT_KEYS["src"])
     model = StarModel(wh.read(STAGING, "src"))
     for name in _MODEL_ORDER:
         wh.write(STAR, name, model.table(name), SORT_KEYS[name], presorted=name in _PRESORTED)
@@ -167,9 +165,8 @@ def model_invariant_checks(wh: Warehouse) -> DataFrame:
     )
 
 
-def build_all(spark: SparkSession, raw_a: DataFrame, raw_b: DataFrame, root: str) -> Warehouse:
-    """Builds model and marts under ``root`` and returns the warehouse."""
-    wh = Warehouse(spark, root)
+def build_all(raw_a: DataFrame, raw_b: DataFrame, wh: Warehouse) -> Warehouse:
+    """Builds model and marts in ``wh`` and returns it."""
     build_star_model(raw_a, raw_b, wh)
     build_report_marts(wh)
     return wh

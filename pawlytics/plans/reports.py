@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pawlytics.functions.money import cents
+from pawlytics.functions.money import cents, exact_mean, total
 from pawlytics.functions.parsing import full_name, unknown_if_null
 from pawlytics.operators.numbering import rank_desc
-from pawlytics.plans.marts import combine_totals, exact_mean, sales_totals
+from pawlytics.plans.marts import combine_totals, sales_totals
 from pawlytics.plans.star import StarModel
 
 
@@ -137,9 +137,9 @@ def category_revenue(model: StarModel) -> DataFrame:
     joined = per_product.join(_product_categories(model), "product_id")
     grouped = joined.groupBy("category_id", "category_name").agg(
         F.sum("orders").alias("total_orders"),
-        F.try_sum("units").alias("total_quantity"),
+        F.sum("units").alias("total_quantity"),
         F.count(F.lit(1)).alias("product_count"),
-        F.try_sum("revenue").alias("_measure"),
+        total("revenue").alias("_measure"),
     )
     ranked = rank_desc(grouped, "_measure", "revenue_rank", ["category_id"])
     return ranked.select(
@@ -177,7 +177,7 @@ def revenue_by_pet_type(model: StarModel) -> DataFrame:
     grouped = joined.groupBy("pet_type_id", "pet_type", "pet_category").agg(
         F.count(F.lit(1)).alias("customer_count"),
         F.sum("orders").alias("total_orders"),
-        F.try_sum("revenue").alias("_measure"),
+        total("revenue").alias("_measure"),
         F.sum("priced").alias("priced"),
     )
     ranked = rank_desc(grouped, "_measure", "revenue_rank", ["pet_type_id"])
@@ -225,7 +225,7 @@ def store_sales_by_location(model: StarModel) -> DataFrame:
         g = located.groupBy(*keys).agg(
             F.count(F.lit(1)).alias("store_count"),
             F.sum("orders").alias("orders"),
-            F.try_sum("revenue").alias("revenue"),
+            total("revenue").alias("revenue"),
             F.sum("priced").alias("priced"),
         )
         city = F.col("city") if "city" in keys else F.lit(None).cast("string")
@@ -318,7 +318,7 @@ def seller_country_ranking(model: StarModel) -> DataFrame:
     grouped = per_seller.groupBy("country").agg(
         F.count(F.lit(1)).alias("seller_count"),
         F.sum("orders").alias("total_orders"),
-        F.try_sum("revenue").alias("_measure"),
+        total("revenue").alias("_measure"),
     )
     ranked = rank_desc(grouped, "_measure", "country_rank", ["country"])
     shaped = ranked.select(

@@ -21,11 +21,10 @@ def scale_settings(
     input_bytes: int,
     cores: int,
     target_partition_bytes: int = 512 * MB,
-    max_partitions: int = 200_000,
 ) -> dict[str, str]:
     """Spark settings for jobs over ``input_bytes`` of raw data on ``cores`` executor cores."""
     wanted = math.ceil(max(input_bytes, 1) / target_partition_bytes)
-    partitions = min(max_partitions, max(2 * cores, wanted))
+    partitions = max(2 * cores, wanted)
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",

@@ -15,7 +15,6 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pawlytics.schema import RAW_COLUMNS, SOURCE_A, SOURCE_B
 from pawlytics.sources.tables import conform_raw
@@ -58,36 +57,14 @@ def scan_sources(spark: SparkSession, a: JdbcTable, b: JdbcTable) -> DataFrame:
     )
 
 
-_SQL_TYPES = {
-    T.IntegerType: "INTEGER",
-    T.LongType: "BIGINT",
-    T.DoubleType: "DOUBLE PRECISION",
-    T.StringType: "VARCHAR(4000)",
-    T.DateType: "DATE",
-    T.BooleanType: "BOOLEAN",
-}
-
-
-def column_types(df: DataFrame) -> str:
-    """``createTableColumnTypes`` text declaring every column's SQL type."""
-    parts = []
-    for f in df.schema.fields:
-        sql = next((v for k, v in _SQL_TYPES.items() if isinstance(f.dataType, k)), None)
-        if sql is None:
-            raise TypeError(f"no SQL type for column {f.name}: {f.dataType}")
-        parts.append(f"{f.name} {sql}")
-    return ", ".join(parts)
-
-
 def write_jdbc(df: DataFrame, dst: JdbcTable, sort_by: list[str], table_options: str | None = None) -> None:
-    """Replaces ``dst.table`` with ``df``, inserted in sort-key order."""
+    """Replaces ``dst.table`` with ``df``, inserted in sort-key order; the database's dialect chooses the column types."""
     writer = (
         df.orderBy(*sort_by)
         .write.format("jdbc")
         .mode("overwrite")
         .option("url", dst.url)
         .option("dbtable", dst.table)
-        .option("createTableColumnTypes", column_types(df))
     )
     if table_options:
         writer = writer.option("createTableOptions", table_options)

@@ -21,10 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pawlytics.functions.money import cents, to_money
+from pawlytics.functions.money import cents, exact_mean, to_money, total
 from pawlytics.functions.parsing import parse_date, parse_double, parse_int
 from pawlytics.operators.numbering import first_row_per_key
-from pawlytics.plans.marts import combine_totals, exact_mean
+from pawlytics.plans.marts import combine_totals
 from pawlytics.sources.tables import union_sources
 
 
@@ -53,7 +53,7 @@ def start_sales_by_time(
     money = to_money("total_price")
     monthly = sales.groupBy(F.year("sale_date").alias("year"), F.month("sale_date").alias("month")).agg(
         F.count(F.lit(1)).alias("orders"),
-        F.try_sum(money).alias("revenue"),
+        total(money).alias("revenue"),
         F.count(money).alias("priced"),
     )
 
@@ -90,7 +90,7 @@ def start_customer_revenue(
     sales = parsed_sales(raw_a, raw_b).where(F.col("customer_id") != 0)
     per_customer = sales.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("total_orders"),
-        F.try_sum(to_money("total_price")).alias("revenue"),
+        total(to_money("total_price")).alias("revenue"),
         F.max("sale_date").alias("last_sale_date"),
     )
 

@@ -1,25 +1,8 @@
-"""JDBC helpers that need no database: declared column types of a delivered mart."""
+"""JDBC helpers that need no database."""
 
 from __future__ import annotations
 
-import pytest
-
-from pawlytics.sources.jdbc import JdbcTable, column_types
-
-
-def test_column_types_cover_every_mart_type(spark):
-    df = spark.createDataFrame(
-        [(1, "a", 2, 1.5)], "product_id int, product_name string, revenue_rank bigint, total_revenue double"
-    )
-    assert column_types(df) == (
-        "product_id INTEGER, product_name VARCHAR(4000), revenue_rank BIGINT, total_revenue DOUBLE PRECISION"
-    )
-
-
-def test_unknown_type_is_rejected(spark):
-    df = spark.createDataFrame([([1],)], "xs array<int>")
-    with pytest.raises(TypeError):
-        column_types(df)
+from pawlytics.sources.jdbc import JdbcTable
 
 
 def test_table_defaults_to_slicing_on_id():

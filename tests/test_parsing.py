@@ -6,7 +6,9 @@ import datetime
 import math
 
 
-from pawlytics.functions.money import cents, money_avg, money_sum
+from pyspark.sql import functions as F
+
+from pawlytics.functions.money import cents, exact_mean, to_money, total
 from pawlytics.functions.parsing import full_name, parse_date, parse_double, parse_int
 
 
@@ -51,10 +53,10 @@ def test_money_is_exact_and_rounds_half_up(spark):
     df = spark.createDataFrame([("g", 0.1), ("g", 0.2), ("g", 0.005), ("h", None), ("h", float("nan")),
                                 ("k", 1.005), ("m", 12.345), ("m", 12.345)], "g string, x double")
     out = dict(
-        df.groupBy("g").agg(cents(money_sum("x")).alias("s")).select("g", "s").collect()
+        df.groupBy("g").agg(cents(total(to_money("x"))).alias("s")).select("g", "s").collect()
     )
     assert out == {"g": 0.31, "h": None, "k": 1.01, "m": 24.69}
-    means = dict(df.groupBy("g").agg(cents(money_avg("x")).alias("a")).collect())
+    means = dict(df.groupBy("g").agg(cents(exact_mean(total(to_money("x")), F.count(to_money("x")))).alias("a")).collect())
     assert means["m"] == 12.35 and means["h"] is None
 
 
@@ -69,4 +71,4 @@ def test_scale_settings_grow_with_input():
     small = scale_settings(100 * 1024 * 1024, cores=8)
     huge = scale_settings(100 * 1024**4, cores=8000)
     assert int(small["spark.sql.shuffle.partitions"]) == 16
-    assert 100_000 < int(huge["spark.sql.shuffle.partitions"]) <= 200_000
+    assert int(huge["spark.sql.shuffle.partitions"]) == 100 * 2048
