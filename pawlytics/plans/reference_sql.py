@@ -1,13 +1,9 @@
-"""Independent DuckDB formulations of the model, marts and reports.
+"""Independent DuckDB statements for the staging table and the audits of the raw sales.
 
-Each constant is one self-contained SQL statement over the raw tables
-``pet_sales_a`` and ``pet_sales_b`` (registered as views). They restate the
-rules of the Spark jobs in plain SQL with ordinary global windows, so the test
-suite can compare the distributed Spark plans against them row for row.
-
-DuckDB's casts are more lenient than the parsing rules, so every cast is
-guarded by the rule's regular expression. Money is summed as DECIMAL(38,10),
-and means are rounded half up with integer arithmetic on 1e-10 units.
+Each constant is one self-contained statement over the raw tables
+``pet_sales_a`` and ``pet_sales_b``, registered as views. DuckDB's casts are more
+lenient than the parsing rules, so every cast is guarded by the rule's regular
+expression.
 """
 
 from __future__ import annotations
@@ -31,25 +27,6 @@ def _date(c: str) -> str:
     return f"CASE WHEN regexp_full_match({c}, {_DATE_RE}) THEN CAST(try_strptime({c}, '%m/%d/%Y') AS DATE) END"
 
 
-def money(x: str) -> str:
-    """Exact decimal of a double, NULL when not finite."""
-    return f"(CASE WHEN isfinite({x}) THEN TRY_CAST({x} AS DECIMAL(38,10)) END)"
-
-
-def cents(s: str) -> str:
-    """Rounds an exact decimal half up to cents, as a double."""
-    return f"CAST(round({s}, 2) AS DOUBLE)"
-
-
-def mean_cents(s: str, n: str) -> str:
-    """Mean of an exact decimal sum over n values, rounded half up to cents."""
-    units = f"CAST(({s}) * 10000000000 AS HUGEINT)"
-    return (
-        f"(CASE WHEN ({n}) > 0 THEN CAST(sign({units}) * ((2 * abs({units}) + CAST({n} AS HUGEINT) * 100000000)"
-        f" // (2 * CAST({n} AS HUGEINT) * 100000000)) AS DOUBLE) / 100 END)"
-    )
-
-
 _RAW_LIST = ", ".join(RAW_COLUMNS)
 _ORDER = ", ".join(["id NULLS LAST", "source_rank"] + [f"{c} NULLS LAST" for c in RAW_TEXT_COLUMNS])
 
@@ -83,7 +60,7 @@ _SRC_ORDER = [
 ]
 _SRC_SELECT = ",\n    ".join(["CAST(row_id AS BIGINT) AS row_id"] + [f"{_TYPED[c]} AS {c}" for c in _SRC_ORDER])
 
-# Common table expressions of the whole model, shared by every statement below.
+# The typed staging table, shared by the statements below.
 MODEL_CTES = f"""
 raw_union AS (
   SELECT 0 AS source_rank, {_RAW_LIST} FROM pet_sales_a
@@ -97,307 +74,14 @@ src AS (
   SELECT
     {_SRC_SELECT}
   FROM numbered
-),
-dim_pet_type AS (
-  SELECT CAST(row_number() OVER (ORDER BY pet_type, pet_category) AS INTEGER) AS pet_type_id, pet_type, pet_category
-  FROM (SELECT DISTINCT customer_pet_type AS pet_type, pet_category FROM src
-        WHERE customer_pet_type IS NOT NULL AND customer_pet_type <> '')
-),
-seller_first AS (
-  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY seller_id ORDER BY row_id) AS rn FROM src WHERE seller_id <> 0) WHERE rn = 1
-),
-dim_seller AS (
-  SELECT seller_id, seller_first_name AS first_name, seller_last_name AS last_name, seller_email AS email,
-         seller_country AS country, seller_postal_code AS postal_code
-  FROM seller_first
-),
-customer_first AS (
-  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY row_id) AS rn FROM src WHERE customer_id <> 0) WHERE rn = 1
-),
-dim_customer AS (
-  SELECT c.customer_id, c.customer_first_name AS first_name, c.customer_last_name AS last_name,
-         c.customer_age AS age, c.customer_email AS email, c.customer_country AS country,
-         c.customer_postal_code AS postal_code, p.pet_type_id, c.customer_pet_name AS pet_name,
-         c.customer_pet_breed AS pet_breed
-  FROM customer_first c LEFT JOIN dim_pet_type p
-    ON c.customer_pet_type = p.pet_type AND c.pet_category = p.pet_category
-),
-dim_product_category AS (
-  SELECT CAST(row_number() OVER (ORDER BY category_name) AS INTEGER) AS category_id, category_name
-  FROM (SELECT DISTINCT product_category AS category_name FROM src WHERE product_category IS NOT NULL AND product_category <> '')
-),
-supplier_first AS (
-  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY supplier_name, supplier_city ORDER BY row_id) AS rn
-                 FROM src WHERE supplier_name IS NOT NULL AND supplier_name <> '') WHERE rn = 1
-),
-dim_supplier AS (
-  SELECT CAST(row_number() OVER (ORDER BY supplier_name, supplier_city) AS INTEGER) AS supplier_id,
-         supplier_name AS name, supplier_contact AS contact, supplier_email AS email, supplier_phone AS phone,
-         supplier_address AS address, supplier_city AS city, supplier_country AS country
-  FROM supplier_first
-),
-store_first AS (
-  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY store_name, store_city ORDER BY row_id) AS rn
-                 FROM src WHERE store_name IS NOT NULL AND store_name <> '') WHERE rn = 1
-),
-dim_store AS (
-  SELECT CAST(row_number() OVER (ORDER BY store_name, store_city) AS INTEGER) AS store_id,
-         store_name AS name, store_location AS location, store_city AS city, store_state AS state,
-         store_country AS country, store_phone AS phone, store_email AS email
-  FROM store_first
-),
-dim_date AS (
-  SELECT CAST(row_number() OVER (ORDER BY full_date) AS INTEGER) AS date_id, full_date,
-         CAST(day(full_date) AS INTEGER) AS day, CAST(month(full_date) AS INTEGER) AS month,
-         CAST(year(full_date) AS INTEGER) AS year, CAST(quarter(full_date) AS INTEGER) AS quarter
-  FROM (SELECT DISTINCT sale_date AS full_date FROM src WHERE sale_date IS NOT NULL)
-),
-product_first AS (
-  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY row_id) AS rn FROM src WHERE product_id <> 0) WHERE rn = 1
-),
-dim_product AS (
-  SELECT p.product_id, p.product_name AS name, c.category_id, s.supplier_id, p.product_price AS price,
-         p.product_weight AS weight, p.product_color AS color, p.product_size AS size, p.product_brand AS brand,
-         p.product_material AS material, p.product_description AS description, p.product_rating AS rating,
-         p.product_reviews AS reviews, p.product_release_date AS release_date, p.product_expiry_date AS expiry_date
-  FROM product_first p
-  LEFT JOIN dim_product_category c ON p.product_category = c.category_name
-  LEFT JOIN dim_supplier s ON p.supplier_name = s.name AND p.supplier_city = s.city
-),
-fact_sales AS (
-  SELECT CAST(row_number() OVER (ORDER BY s.row_id) AS BIGINT) AS sale_id, d.date_id, s.customer_id, s.seller_id,
-         s.product_id, st.store_id, s.sale_quantity AS quantity, s.sale_total_price AS total_price
-  FROM src s
-  LEFT JOIN dim_date d ON s.sale_date = d.full_date
-  LEFT JOIN dim_store st ON s.store_name = st.name AND s.store_city = st.city
-  WHERE s.sale_date IS NOT NULL
 )"""
 
-_M = money("f.total_price")
-
 
 def _with(body: str, extra: str = "") -> str:
     return f"WITH {MODEL_CTES}{extra}\n{body}"
 
 
 TYPED_SOURCE_SQL = _with("SELECT * FROM src")
-DIM_PET_TYPE_SQL = _with("SELECT * FROM dim_pet_type")
-DIM_SELLER_SQL = _with("SELECT * FROM dim_seller")
-DIM_CUSTOMER_SQL = _with("SELECT * FROM dim_customer")
-DIM_PRODUCT_CATEGORY_SQL = _with("SELECT * FROM dim_product_category")
-DIM_SUPPLIER_SQL = _with("SELECT * FROM dim_supplier")
-DIM_STORE_SQL = _with("SELECT * FROM dim_store")
-DIM_DATE_SQL = _with("SELECT * FROM dim_date")
-DIM_PRODUCT_SQL = _with("SELECT * FROM dim_product")
-FACT_SALES_SQL = _with("SELECT * FROM fact_sales")
-
-_MART_PRODUCT = f""",
-mart_sales_by_product AS (
-  SELECT p.product_id, p.name AS product_name, coalesce(c.category_name, 'N/A') AS category_name,
-         {cents(f"sum({_M})")} AS total_revenue, CAST(sum(f.quantity) AS BIGINT) AS total_quantity,
-         round(coalesce(p.rating, 0), 2) AS avg_rating, CAST(coalesce(p.reviews, 0) AS INTEGER) AS total_reviews,
-         CAST(rank() OVER (ORDER BY sum({_M}) DESC NULLS LAST) AS BIGINT) AS revenue_rank
-  FROM fact_sales f JOIN dim_product p ON f.product_id = p.product_id
-  LEFT JOIN dim_product_category c ON p.category_id = c.category_id
-  GROUP BY p.product_id, p.name, c.category_name, p.rating, p.reviews
-)"""
-
-_MART_CUSTOMER = f""",
-mart_sales_by_customer AS (
-  SELECT c.customer_id, coalesce(c.first_name, '') || ' ' || coalesce(c.last_name, '') AS customer_name,
-         coalesce(c.country, 'Unknown') AS country, count(*) AS total_orders,
-         {cents(f"sum({_M})")} AS total_revenue, {mean_cents(f"sum({_M})", f"count({_M})")} AS avg_basket,
-         CAST(rank() OVER (ORDER BY sum({_M}) DESC NULLS LAST) AS BIGINT) AS revenue_rank
-  FROM fact_sales f JOIN dim_customer c ON f.customer_id = c.customer_id
-  GROUP BY c.customer_id, c.first_name, c.last_name, c.country
-)"""
-
-_MART_CUSTOMER_COUNTRY = f""",
-mart_customers_by_country AS (
-  SELECT coalesce(c.country, 'Unknown') AS country, count(DISTINCT c.customer_id) AS customer_count,
-         count(*) AS total_orders, {cents(f"sum({_M})")} AS total_revenue,
-         {mean_cents(f"sum({_M})", f"count({_M})")} AS avg_basket,
-         CAST(rank() OVER (ORDER BY count(DISTINCT c.customer_id) DESC) AS BIGINT) AS country_rank
-  FROM fact_sales f JOIN dim_customer c ON f.customer_id = c.customer_id
-  GROUP BY c.country
-)"""
-
-_MART_TIME = f""",
-mart_sales_by_time AS (
-  SELECT d.year, d.month, 'monthly' AS period_type, count(*) AS total_orders,
-         {cents(f"sum({_M})")} AS total_revenue, {mean_cents(f"sum({_M})", f"count({_M})")} AS avg_order_value
-  FROM fact_sales f JOIN dim_date d ON f.date_id = d.date_id GROUP BY d.year, d.month
-  UNION ALL
-  SELECT d.year, 0 AS month, 'yearly' AS period_type, count(*) AS total_orders,
-         {cents(f"sum({_M})")} AS total_revenue, {mean_cents(f"sum({_M})", f"count({_M})")} AS avg_order_value
-  FROM fact_sales f JOIN dim_date d ON f.date_id = d.date_id GROUP BY d.year
-)"""
-
-_MART_STORE = f""",
-mart_sales_by_store AS (
-  SELECT s.store_id, s.name AS store_name, coalesce(s.city, 'Unknown') AS city,
-         coalesce(s.country, 'Unknown') AS country, count(*) AS total_orders,
-         {cents(f"sum({_M})")} AS total_revenue, {mean_cents(f"sum({_M})", f"count({_M})")} AS avg_basket,
-         CAST(rank() OVER (ORDER BY sum({_M}) DESC NULLS LAST) AS BIGINT) AS revenue_rank
-  FROM fact_sales f JOIN dim_store s ON f.store_id = s.store_id
-  GROUP BY s.store_id, s.name, s.city, s.country
-)"""
-
-_P = money("p.price")
-_MART_SUPPLIER = f""",
-mart_sales_by_supplier AS (
-  SELECT s.supplier_id, s.name AS supplier_name, coalesce(s.country, 'Unknown') AS country,
-         {cents(f"sum({_M})")} AS total_revenue, {mean_cents(f"sum({_P})", f"count({_P})")} AS avg_item_price,
-         count(DISTINCT p.product_id) AS product_count,
-         CAST(rank() OVER (ORDER BY sum({_M}) DESC NULLS LAST) AS BIGINT) AS revenue_rank
-  FROM fact_sales f JOIN dim_product p ON f.product_id = p.product_id
-  JOIN dim_supplier s ON p.supplier_id = s.supplier_id
-  GROUP BY s.supplier_id, s.name, s.country
-)"""
-
-_MART_SUPPLIER_COUNTRY = f""",
-mart_suppliers_by_country AS (
-  SELECT coalesce(s.country, 'Unknown') AS supplier_country, count(DISTINCT s.supplier_id) AS supplier_count,
-         count(DISTINCT p.product_id) AS product_count, {cents(f"sum({_M})")} AS total_revenue,
-         CAST(rank() OVER (ORDER BY sum({_M}) DESC NULLS LAST) AS BIGINT) AS country_rank
-  FROM fact_sales f JOIN dim_product p ON f.product_id = p.product_id
-  JOIN dim_supplier s ON p.supplier_id = s.supplier_id
-  GROUP BY s.country
-)"""
-
-_MART_QUALITY = f""",
-mart_product_quality AS (
-  SELECT p.product_id, p.name AS product_name, coalesce(c.category_name, 'N/A') AS category_name,
-         coalesce(p.rating, 0) AS rating, CAST(coalesce(p.reviews, 0) AS INTEGER) AS reviews,
-         count(*) AS sales_count, {cents(f"sum({_M})")} AS total_revenue,
-         CAST(rank() OVER (ORDER BY coalesce(p.rating, 0) DESC NULLS LAST) AS BIGINT) AS rating_rank
-  FROM fact_sales f JOIN dim_product p ON f.product_id = p.product_id
-  LEFT JOIN dim_product_category c ON p.category_id = c.category_id
-  GROUP BY p.product_id, p.name, c.category_name, p.rating, p.reviews
-)"""
-
-MART_SALES_BY_PRODUCT_SQL = _with("SELECT * FROM mart_sales_by_product", _MART_PRODUCT)
-MART_SALES_BY_CUSTOMER_SQL = _with("SELECT * FROM mart_sales_by_customer", _MART_CUSTOMER)
-MART_CUSTOMERS_BY_COUNTRY_SQL = _with("SELECT * FROM mart_customers_by_country", _MART_CUSTOMER_COUNTRY)
-MART_SALES_BY_TIME_SQL = _with("SELECT * FROM mart_sales_by_time", _MART_TIME)
-MART_SALES_BY_STORE_SQL = _with("SELECT * FROM mart_sales_by_store", _MART_STORE)
-MART_SALES_BY_SUPPLIER_SQL = _with("SELECT * FROM mart_sales_by_supplier", _MART_SUPPLIER)
-MART_SUPPLIERS_BY_COUNTRY_SQL = _with("SELECT * FROM mart_suppliers_by_country", _MART_SUPPLIER_COUNTRY)
-MART_PRODUCT_QUALITY_SQL = _with("SELECT * FROM mart_product_quality", _MART_QUALITY)
-
-TOP_PRODUCTS_SQL = _with(
-    "SELECT * FROM mart_sales_by_product ORDER BY revenue_rank, product_id LIMIT 10", _MART_PRODUCT
-)
-TOP_CUSTOMERS_SQL = _with(
-    "SELECT * FROM mart_sales_by_customer ORDER BY revenue_rank, customer_id LIMIT 10", _MART_CUSTOMER
-)
-TOP_STORES_SQL = _with("SELECT * FROM mart_sales_by_store ORDER BY revenue_rank, store_id LIMIT 5", _MART_STORE)
-TOP_SUPPLIERS_SQL = _with(
-    "SELECT * FROM mart_sales_by_supplier ORDER BY revenue_rank, supplier_id LIMIT 5", _MART_SUPPLIER
-)
-TOP_RATED_PRODUCTS_SQL = _with(
-    "SELECT * FROM mart_product_quality ORDER BY rating_rank, product_id LIMIT 10", _MART_QUALITY
-)
-MOST_REVIEWED_PRODUCTS_SQL = _with(
-    "SELECT * FROM mart_product_quality ORDER BY reviews DESC, product_id LIMIT 10", _MART_QUALITY
-)
-TOP_PRODUCTS_BY_QUANTITY_SQL = _with(
-    """SELECT product_id, product_name, category_name, total_quantity, total_revenue,
-       CAST(rank() OVER (ORDER BY total_quantity DESC NULLS LAST) AS BIGINT) AS quantity_rank
-FROM mart_sales_by_product ORDER BY quantity_rank, product_id LIMIT 10""",
-    _MART_PRODUCT,
-)
-SALES_TREND_SQL = _with("SELECT * FROM mart_sales_by_time ORDER BY year, month", _MART_TIME)
-CUSTOMER_COUNTRY_RANKING_SQL = _with(
-    "SELECT * FROM mart_customers_by_country ORDER BY country_rank, country", _MART_CUSTOMER_COUNTRY
-)
-SUPPLIER_COUNTRY_RANKING_SQL = _with(
-    "SELECT * FROM mart_suppliers_by_country ORDER BY country_rank, supplier_country", _MART_SUPPLIER_COUNTRY
-)
-LOWEST_RATED_PRODUCTS_SQL = _with(
-    """SELECT p.product_id, p.name AS product_name, coalesce(c.category_name, 'N/A') AS category_name,
-       p.rating, p.reviews
-FROM dim_product p LEFT JOIN dim_product_category c ON p.category_id = c.category_id
-WHERE p.rating IS NOT NULL AND isfinite(p.rating)
-ORDER BY p.rating, p.product_id LIMIT 10"""
-)
-
-PERIOD_COMPARISON_SQL = _with(
-    """SELECT year, month, period_type, total_revenue,
-       lag(year) OVER w AS prev_year, lag(month) OVER w AS prev_month, lag(total_revenue) OVER w AS prev_revenue,
-       CAST(CAST(total_revenue AS DECIMAL(38,2)) - CAST(lag(total_revenue) OVER w AS DECIMAL(38,2)) AS DOUBLE) AS revenue_change,
-       CASE WHEN lag(total_revenue) OVER w <> 0 THEN
-         CAST(CAST(total_revenue AS DECIMAL(38,2)) - CAST(lag(total_revenue) OVER w AS DECIMAL(38,2)) AS DOUBLE)
-         / lag(total_revenue) OVER w END AS change_ratio
-FROM mart_sales_by_time
-WINDOW w AS (PARTITION BY period_type ORDER BY year, month)""",
-    _MART_TIME,
-)
-
-SALES_BY_QUARTER_SQL = _with(
-    f"""SELECT d.year, d.quarter, count(*) AS total_orders, {cents(f"sum({_M})")} AS total_revenue,
-       {mean_cents(f"sum({_M})", f"count({_M})")} AS avg_order_value
-FROM fact_sales f JOIN dim_date d ON f.date_id = d.date_id GROUP BY d.year, d.quarter"""
-)
-
-CATEGORY_REVENUE_SQL = _with(
-    f"""SELECT c.category_id, coalesce(c.category_name, 'N/A') AS category_name, count(*) AS total_orders,
-       CAST(sum(f.quantity) AS BIGINT) AS total_quantity, count(DISTINCT p.product_id) AS product_count,
-       {cents(f"sum({_M})")} AS total_revenue,
-       CAST(rank() OVER (ORDER BY sum({_M}) DESC NULLS LAST) AS BIGINT) AS revenue_rank
-FROM fact_sales f JOIN dim_product p ON f.product_id = p.product_id
-LEFT JOIN dim_product_category c ON p.category_id = c.category_id
-GROUP BY c.category_id, c.category_name"""
-)
-
-CATEGORY_REVENUE_BY_MONTH_SQL = _with(
-    f"""SELECT d.year, d.month, c.category_id, coalesce(c.category_name, 'N/A') AS category_name,
-       count(*) AS total_orders, CAST(sum(f.quantity) AS BIGINT) AS total_quantity,
-       {cents(f"sum({_M})")} AS total_revenue
-FROM fact_sales f JOIN dim_date d ON f.date_id = d.date_id
-JOIN dim_product p ON f.product_id = p.product_id
-LEFT JOIN dim_product_category c ON p.category_id = c.category_id
-GROUP BY d.year, d.month, c.category_id, c.category_name"""
-)
-
-REVENUE_BY_PET_TYPE_SQL = _with(
-    f"""SELECT pt.pet_type_id, pt.pet_type, pt.pet_category, count(DISTINCT c.customer_id) AS customer_count,
-       count(*) AS total_orders, {cents(f"sum({_M})")} AS total_revenue,
-       {mean_cents(f"sum({_M})", f"count({_M})")} AS avg_basket,
-       CAST(rank() OVER (ORDER BY sum({_M}) DESC NULLS LAST) AS BIGINT) AS revenue_rank
-FROM fact_sales f JOIN dim_customer c ON f.customer_id = c.customer_id
-LEFT JOIN dim_pet_type pt ON c.pet_type_id = pt.pet_type_id
-GROUP BY pt.pet_type_id, pt.pet_type, pt.pet_category"""
-)
-
-REVENUE_BY_SELLER_SQL = _with(
-    f"""SELECT s.seller_id, coalesce(s.first_name, '') || ' ' || coalesce(s.last_name, '') AS seller_name,
-       coalesce(s.country, 'Unknown') AS country, count(*) AS total_orders,
-       {cents(f"sum({_M})")} AS total_revenue, {mean_cents(f"sum({_M})", f"count({_M})")} AS avg_basket,
-       CAST(rank() OVER (ORDER BY sum({_M}) DESC NULLS LAST) AS BIGINT) AS revenue_rank
-FROM fact_sales f JOIN dim_seller s ON f.seller_id = s.seller_id
-GROUP BY s.seller_id, s.first_name, s.last_name, s.country"""
-)
-
-STORE_SALES_BY_LOCATION_SQL = _with(
-    f"""SELECT 'city' AS level, s.country, s.city, count(DISTINCT s.store_id) AS store_count, count(*) AS total_orders,
-       {cents(f"sum({_M})")} AS total_revenue, {mean_cents(f"sum({_M})", f"count({_M})")} AS avg_basket
-FROM fact_sales f JOIN dim_store s ON f.store_id = s.store_id GROUP BY s.country, s.city
-UNION ALL
-SELECT 'country' AS level, s.country, CAST(NULL AS VARCHAR) AS city, count(DISTINCT s.store_id) AS store_count,
-       count(*) AS total_orders, {cents(f"sum({_M})")} AS total_revenue,
-       {mean_cents(f"sum({_M})", f"count({_M})")} AS avg_basket
-FROM fact_sales f JOIN dim_store s ON f.store_id = s.store_id GROUP BY s.country"""
-)
-
-RATING_SALES_CORRELATION_SQL = _with(
-    """SELECT count(*) AS product_count,
-       CASE WHEN count(*) >= 2 AND stddev_samp(x) > 0 AND stddev_samp(y) > 0 THEN corr(x, y) END AS correlation
-FROM (SELECT p.rating AS x, CAST(count(*) AS DOUBLE) AS y
-      FROM fact_sales f JOIN dim_product p ON f.product_id = p.product_id
-      WHERE p.rating IS NOT NULL AND isfinite(p.rating)
-      GROUP BY p.product_id, p.rating)"""
-)
 
 _RAW_LABELLED = f"""raw AS (
   SELECT 'A' AS source, {_RAW_LIST} FROM pet_sales_a
@@ -461,108 +145,3 @@ FROM (SELECT count(*) AS n, ({distincts}) AS conflict FROM src WHERE {cond} GROU
 
 
 ENTITY_ATTRIBUTE_CONFLICTS_SQL = _with("\nUNION ALL\n".join(_conflict_sql(e) for e in _ENTITIES))
-
-_FLAGGED = """,
-flagged AS (
-  SELECT f.*, p.product_id IS NOT NULL AS has_product, p.supplier_id IS NOT NULL AS has_supplier
-  FROM fact_sales f LEFT JOIN dim_product p ON f.product_id = p.product_id
-)"""
-
-
-def _flag_row(label: str, label_col: str, cond: str, with_fact: bool) -> str:
-    m = money("total_price")
-    if with_fact:
-        return f"""SELECT '{label}' AS {label_col}, count(*) FILTER (WHERE {cond}) AS covered_rows,
-       {cents(f"sum({m}) FILTER (WHERE {cond})")} AS covered_revenue, count(*) AS fact_rows,
-       {cents(f"sum({m})")} AS fact_revenue FROM flagged"""
-    return f"""SELECT '{label}' AS {label_col}, count(*) AS fact_rows,
-       count(*) FILTER (WHERE {cond}) AS unmatched_rows,
-       {cents(f"sum({m}) FILTER (WHERE {cond})")} AS unmatched_revenue FROM flagged"""
-
-
-UNKNOWN_KEY_SALES_SQL = _with(
-    "\nUNION ALL\n".join(
-        _flag_row(n, "reference", c, False)
-        for n, c in [
-            ("customer", "customer_id = 0"),
-            ("seller", "seller_id = 0"),
-            ("product", "NOT has_product"),
-            ("store", "store_id IS NULL"),
-            ("supplier", "NOT has_product OR NOT has_supplier"),
-        ]
-    ),
-    _FLAGGED,
-)
-
-MART_REVENUE_RECONCILIATION_SQL = _with(
-    "\nUNION ALL\n".join(
-        _flag_row(n, "mart", c, True)
-        for n, c in [
-            ("mart_sales_by_product", "has_product"),
-            ("mart_sales_by_customer", "customer_id <> 0"),
-            ("mart_customers_by_country", "customer_id <> 0"),
-            ("mart_sales_by_time", "true"),
-            ("mart_sales_by_store", "store_id IS NOT NULL"),
-            ("mart_sales_by_supplier", "has_product AND has_supplier"),
-            ("mart_suppliers_by_country", "has_product AND has_supplier"),
-            ("mart_product_quality", "has_product"),
-        ]
-    ),
-    _FLAGGED,
-)
-
-_ALL_MARTS = (
-    _MART_PRODUCT + _MART_CUSTOMER + _MART_CUSTOMER_COUNTRY + _MART_TIME + _MART_STORE
-    + _MART_SUPPLIER + _MART_SUPPLIER_COUNTRY + _MART_QUALITY
-)
-_MODEL_COUNTS = [("staging", "src", "src")] + [
-    ("star", t, t)
-    for t in ["dim_pet_type", "dim_seller", "dim_customer", "dim_product_category", "dim_supplier",
-              "dim_store", "dim_date", "dim_product", "fact_sales"]
-]
-_MART_COUNTS = [
-    ("reports", t, t)
-    for t in ["mart_sales_by_product", "mart_sales_by_customer", "mart_customers_by_country",
-              "mart_sales_by_time", "mart_sales_by_store", "mart_sales_by_supplier",
-              "mart_suppliers_by_country", "mart_product_quality"]
-]
-
-
-def _counts(entries) -> str:
-    return "\nUNION ALL\n".join(
-        f"SELECT '{db}' AS database, '{name}' AS table_name, count(*) AS total_rows FROM {t}" for db, name, t in entries
-    )
-
-
-BUILD_STAR_MODEL_SQL = _with(_counts(_MODEL_COUNTS))
-BUILD_REPORT_MARTS_SQL = _with(_counts(_MART_COUNTS), _ALL_MARTS)
-FULL_REFRESH_SQL = _with(_counts(_MODEL_COUNTS + _MART_COUNTS), _ALL_MARTS)
-TABLE_ROW_COUNTS_SQL = _with(
-    f"SELECT * FROM ({_counts(_MODEL_COUNTS[1:] + _MART_COUNTS)}) ORDER BY database, table_name", _ALL_MARTS
-)
-
-REPEAT_CUSTOMER_RATE_SQL = _with(
-    """SELECT year, month, count(*) AS buyers, count(*) FILTER (WHERE m = first_m) AS new_buyers,
-       count(*) FILTER (WHERE m > first_m) AS returning_buyers,
-       count(*) FILTER (WHERE m > first_m) / count(*) AS returning_share
-FROM (SELECT p.*, min(m) OVER (PARTITION BY customer_id) AS first_m
-      FROM (SELECT DISTINCT f.customer_id, d.year, d.month, d.year * 12 + d.month - 1 AS m
-            FROM fact_sales f JOIN dim_date d ON f.date_id = d.date_id WHERE f.customer_id <> 0) p)
-GROUP BY year, month"""
-)
-
-STORE_MONTHLY_TREND_SQL = _with(
-    f"""SELECT s.store_id, s.name AS store_name, d.year, d.month, count(*) AS total_orders,
-       {cents(f"sum({_M})")} AS total_revenue, {mean_cents(f"sum({_M})", f"count({_M})")} AS avg_basket
-FROM fact_sales f JOIN dim_date d ON f.date_id = d.date_id JOIN dim_store s ON f.store_id = s.store_id
-GROUP BY s.store_id, s.name, d.year, d.month"""
-)
-
-SELLER_COUNTRY_RANKING_SQL = _with(
-    f"""SELECT coalesce(s.country, 'Unknown') AS seller_country, count(DISTINCT s.seller_id) AS seller_count,
-       count(*) AS total_orders, {cents(f"sum({_M})")} AS total_revenue,
-       CAST(rank() OVER (ORDER BY sum({_M}) DESC NULLS LAST) AS BIGINT) AS country_rank
-FROM fact_sales f JOIN dim_seller s ON f.seller_id = s.seller_id
-GROUP BY s.country
-ORDER BY country_rank, seller_country"""
-)

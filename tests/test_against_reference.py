@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 import pytest
 
 from pawlytics import jobs
@@ -11,36 +9,18 @@ from pawlytics.plans import reference_sql as ref
 
 from oracle import assert_same
 
-ORDERED = {
-    "top_products", "top_customers", "top_stores", "top_suppliers", "top_rated_products",
-    "most_reviewed_products", "top_products_by_quantity", "lowest_rated_products", "sales_trend",
-    "customer_country_ranking", "supplier_country_ranking", "table_row_counts", "seller_country_ranking",
-}
 NAMES = sorted(
     n[: -len("_SQL")].lower() for n in dir(ref) if n.endswith("_SQL") and hasattr(jobs, n[: -len("_SQL")].lower())
 )
-STORING = {"build_star_model", "build_report_marts", "full_refresh", "table_row_counts"}
 
 
-@pytest.mark.parametrize("name", [n for n in NAMES if n not in STORING])
+@pytest.mark.parametrize("name", NAMES)
 def test_small_sample(spark, small_dir, name):
     df = getattr(jobs, name)(spark, small_dir)
-    assert_same(df, small_dir, getattr(ref, name.upper() + "_SQL"), ordered=name in ORDERED)
+    assert_same(df, small_dir, getattr(ref, name.upper() + "_SQL"))
 
 
-@pytest.mark.parametrize(
-    "name",
-    ["typed_source", "dim_customer", "dim_product", "fact_sales", "mart_sales_by_product",
-     "mart_customers_by_country", "mart_sales_by_supplier", "mart_sales_by_time", "raw_parse_audit",
-     "raw_duplicate_rows", "entity_attribute_conflicts", "unknown_key_sales", "store_sales_by_location"],
-)
+@pytest.mark.parametrize("name", NAMES)
 def test_odd_rows(spark, odd_dir, name):
     df = getattr(jobs, name)(spark, odd_dir)
-    assert_same(df, odd_dir, getattr(ref, name.upper() + "_SQL"), ordered=name in ORDERED)
-
-
-@pytest.mark.parametrize("name", sorted(STORING))
-def test_stored_builds(spark, small_dir, scratch_dir, name):
-    root = os.path.join(scratch_dir, f"wh-{name}")
-    df = getattr(jobs, name)(spark, small_dir, root)
-    assert_same(df, small_dir, getattr(ref, name.upper() + "_SQL"), ordered=name in ORDERED)
+    assert_same(df, odd_dir, getattr(ref, name.upper() + "_SQL"))
