@@ -86,9 +86,9 @@ def neighbours(
     nothing = F.lit(float("-inf"))
     start = asked.withColumns({"bound": nothing, "first": F.lit(True)}).mapInPandas(visits, fields)
     start = start.withColumns({"low": F.lit(None).cast("double"), "high": F.lit(None).cast("double")})
-    bounds = materialize(least_scores(scan(index, start.drop("first"), k), k))
-    told = asked.join(bounds, "query_id", "left").withColumns({"bound": F.coalesce("bound", nothing), "first": F.lit(False)})
-    return best(scan(index, told.mapInPandas(visits, fields).drop("first"), k), k)
+    near = materialize(scan(index, start.drop("first"), k))
+    told = asked.join(least_scores(near, k), "query_id", "left").withColumns({"bound": F.coalesce("bound", nothing), "first": F.lit(False)})
+    return best(near.unionByName(scan(index, told.mapInPandas(visits, fields).drop("first"), k)), k)
 
 
 def search_embeddings(table: DataFrame, k: int = 20, every: int = 20) -> DataFrame:
