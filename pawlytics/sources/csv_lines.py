@@ -71,10 +71,14 @@ def csv_records(lines: DataFrame) -> DataFrame:
 
     ``record_no`` 1 is the header. ``crlf`` tells whether the file ends its
     records with ``\\r\\n`` (seen on the header line); the ``\\r`` is removed
-    from the record text of such files.
+    from the record text of such files. An unclosed quote would swallow all
+    records after it, so a file with an odd number of quotes is an error.
     """
     lines = lines.select("file_name", "line_no", "line").dropDuplicates(["file_name", "line_no"])
     counted = lines.withColumn("_q", F.regexp_count(F.col("line"), F.lit('"')) % 2)
+    odd = counted.groupBy("file_name").agg((F.sum("_q") % 2).alias("_odd")).where("_odd = 1")
+    if unclosed := [r["file_name"] for r in odd.select("file_name").limit(10).collect()]:
+        raise ValueError(f"CSV files with an unclosed quote, among them: {unclosed}")
     counted = running_sum(counted, ["file_name"], "line_no", "_q", "_q_through")
     starts = counted.withColumn("_start", F.when((F.col("_q_through") - F.col("_q")) % 2 == 0, 1).otherwise(0))
     numbered = running_sum(starts, ["file_name"], "line_no", "_start", "record_no")

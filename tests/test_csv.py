@@ -100,6 +100,14 @@ def test_wrong_field_count_fails(spark):
         parse_source_a(bad).collect()
 
 
+def test_unclosed_quote_fails(spark):
+    # Made-up file whose second record opens a quote and never closes it.
+    rows = enumerate([header(), record("1", '"open'), record("2", "next")], start=1)
+    lines = spark.createDataFrame([("f.csv", n, line) for n, line in rows], "file_name string, line_no bigint, line string")
+    with pytest.raises(ValueError, match="unclosed quote.*f.csv"):
+        parse_source_a(lines)
+
+
 def test_file_loaders_match_line_table(spark, tmp_path):
     paths = []
     for name, records in MADE_UP.items():
