@@ -98,23 +98,23 @@ def mart_product_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_products(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.top_products(mart_sales_by_product(spark, folder))
+    return reports.top_products(model_from_folder(spark, folder))
 
 
 def top_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.top_customers(mart_sales_by_customer(spark, folder))
+    return reports.top_customers(model_from_folder(spark, folder))
 
 
 def top_stores(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.top_stores(mart_sales_by_store(spark, folder))
+    return reports.top_stores(model_from_folder(spark, folder))
 
 
 def top_suppliers(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.top_suppliers(mart_sales_by_supplier(spark, folder))
+    return reports.top_suppliers(model_from_folder(spark, folder))
 
 
 def top_rated_products(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.top_rated_products(mart_product_quality(spark, folder))
+    return reports.top_rated_products(model_from_folder(spark, folder))
 
 
 def most_reviewed_products(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,7 +122,7 @@ def most_reviewed_products(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_products_by_quantity(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.top_products_by_quantity(mart_sales_by_product(spark, folder))
+    return reports.top_products_by_quantity(model_from_folder(spark, folder))
 
 
 def lowest_rated_products(spark: SparkSession, folder: str) -> DataFrame:

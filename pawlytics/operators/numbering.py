@@ -64,15 +64,21 @@ def number_rows(df: DataFrame, order: Sequence[Column], out: str) -> DataFrame:
 
 
 def rank_desc(
-    df: DataFrame, measure: str, out: str, tiebreak: Sequence[str] = ()
+    df: DataFrame, measure: str, out: str, tiebreak: Sequence[str] = (), top: int | None = None
 ) -> DataFrame:
     """Adds ``out`` = SQL RANK() over ``measure`` descending, NULL last, as bigint.
 
     Rows are first numbered in (measure desc, tiebreak) order; the rank of a
     measure value is the smallest number among its rows. The tie-break keys
     spread a heavily repeated value over several range partitions.
+
+    With ``top``, only the first ``top`` rows in that order are returned. Every
+    row that precedes one of them is among them too, so their ranks follow from
+    these rows alone, without ordering the others.
     """
     order = [F.col(measure).desc_nulls_last()] + [F.col(t).asc_nulls_last() for t in tiebreak]
+    if top is not None:
+        return df.orderBy(*order).limit(top).withColumn(out, F.rank().over(Window.orderBy(order[0])).cast("long"))
     numbered = number_rows(df, order, "_rank_rn")
     firsts = numbered.groupBy(F.col(measure).alias("_rank_value")).agg(
         F.min("_rank_rn").alias(out)

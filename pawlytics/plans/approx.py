@@ -30,11 +30,10 @@ def approx_distinct(c: str) -> F.Column:
 
 def approx_customers_by_country(model: StarModel) -> DataFrame:
     """Per exact customer country (NULL kept): exact sale rows and estimated distinct buyers."""
-    joined = model.fact_base.select("customer_id").join(
-        model.dim_customer.select("customer_id", "country"), "customer_id"
-    )
+    per_customer = model.fact_base.groupBy("customer_id").agg(F.count(F.lit(1)).alias("orders"))
+    joined = per_customer.join(model.dim_customer.select("customer_id", "country"), "customer_id")
     return joined.groupBy("country").agg(
-        F.count(F.lit(1)).cast("long").alias("total_orders"),
+        F.sum("orders").cast("long").alias("total_orders"),
         approx_distinct("customer_id").cast("long").alias("approx_customer_count"),
     )
 
@@ -43,7 +42,8 @@ def approx_products_by_supplier_country(model: StarModel) -> DataFrame:
     """Per exact supplier country (NULL kept): exact suppliers and estimated distinct products sold."""
     products = model.dim_product.where(F.col("supplier_id").isNotNull()).select("product_id", "supplier_id")
     suppliers = model.dim_supplier.select("supplier_id", F.col("country").alias("supplier_country"))
-    joined = model.fact_base.select("product_id").join(products, "product_id").join(suppliers, "supplier_id")
+    sold = model.fact_base.select("product_id").distinct()
+    joined = sold.join(products, "product_id").join(suppliers, "supplier_id")
     return joined.groupBy("supplier_country").agg(
         F.count_distinct("supplier_id").cast("long").alias("supplier_count"),
         approx_distinct("product_id").cast("long").alias("approx_product_count"),
@@ -52,22 +52,20 @@ def approx_products_by_supplier_country(model: StarModel) -> DataFrame:
 
 def approx_median_basket_by_store(model: StarModel) -> DataFrame:
     """Per store with a known total: number of known totals and an approximate median of them."""
-    sales = model.fact_with_store.where(F.col("store_id").isNotNull() & F.col("total_price").isNotNull())
-    joined = sales.select("store_id", "total_price").join(model.dim_store.select("store_id"), "store_id")
-    return joined.groupBy("store_id").agg(
-        F.count(F.lit(1)).cast("long").alias("n_sales"),
-        F.percentile_approx("total_price", 0.5, MEDIAN_ACCURACY).alias("approx_median_basket"),
-    )
+
+    def median(sales: DataFrame, store: list[str]) -> DataFrame:
+        return sales.where(F.col("total_price").isNotNull()).groupBy(*store).agg(
+            F.count(F.lit(1)).cast("long").alias("n_sales"),
+            F.percentile_approx("total_price", 0.5, MEDIAN_ACCURACY).alias("approx_median_basket"),
+        )
+
+    return model.by_store(median).select("store_id", "n_sales", "approx_median_basket")
 
 
 def approx_buyers_by_month(model: StarModel) -> DataFrame:
     """Per (year, month) with sales: exact sale rows and estimated distinct known buyers."""
-    per_day = model.fact_base.select(
-        "date_id", F.when(F.col("customer_id") != 0, F.col("customer_id")).alias("buyer")
-    )
-    dates = model.dim_date.select("date_id", "year", "month")
-    joined = per_day.join(dates, "date_id")
-    return joined.groupBy("year", "month").agg(
+    buyer = F.when(F.col("customer_id") != 0, F.col("customer_id")).alias("buyer")
+    return model.dated_sales.select("year", "month", buyer).groupBy("year", "month").agg(
         F.count(F.lit(1)).cast("long").alias("total_orders"),
         approx_distinct("buyer").cast("long").alias("approx_buyers"),
     )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pawlytics.functions.money import cents, to_money, total
-from pawlytics.functions.parsing import is_blank, parse_date, parse_double, parse_int
+from pawlytics.functions.parsing import is_blank, non_blank, parse_date, parse_double, parse_int
 from pawlytics.plans.star import StarModel
 from pawlytics.schema import DATE_COLUMNS, DOUBLE_COLUMNS, INT_COLUMNS, RAW_COLUMNS
 from pawlytics.sources.tables import union_sources
@@ -180,13 +180,15 @@ def entity_attribute_conflicts(src: DataFrame) -> DataFrame:
 
 def fact_flags(model: StarModel) -> DataFrame:
     """Fact totals per product and unknown-key pattern, with the product's supplier looked up."""
-    f = model.fact_with_store
+    f = model.fact_base
+    # The store dimension holds every named store, so only a sale that names none lacks one.
+    no_store = F.col("store_id").isNull() if "store_id" in f.columns else ~non_blank("store_name")
     money = to_money("total_price")
     grouped = f.groupBy(
         "product_id",
         (F.col("customer_id") == 0).alias("no_customer"),
         (F.col("seller_id") == 0).alias("no_seller"),
-        F.col("store_id").isNull().alias("no_store"),
+        no_store.alias("no_store"),
     ).agg(F.count(F.lit(1)).alias("rows"), total(money).alias("revenue"))
     products = model.dim_product.select("product_id", F.lit(True).alias("in_product"), "supplier_id")
     return grouped.join(products, "product_id", "left").select(

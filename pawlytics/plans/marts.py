@@ -12,6 +12,9 @@ map side, and the join sees one row per entity instead of one per sale.
 Country-level marts group on the raw country value and only afterwards show
 NULL as ``'Unknown'``, so NULL, ``''`` and a literal ``'Unknown'`` stay three
 groups.
+
+Where a mart takes ``top``, it returns only that many rows from the top of its
+ranking, and does not order the rest.
 """
 
 from __future__ import annotations
@@ -50,13 +53,13 @@ def _category_lookup(model: StarModel) -> DataFrame:
     return F.broadcast(model.dim_product_category)
 
 
-def mart_sales_by_product(model: StarModel) -> DataFrame:
-    """Per sold product: revenue, units, rating, reviews and category, ranked by revenue."""
+def product_sales(model: StarModel) -> DataFrame:
+    """Per sold product: name, category, exact revenue (``_measure``), units, rating and reviews."""
     totals = sales_totals(model.fact_base, ["product_id"])
     p = model.product_base
     cat = _category_lookup(model)
     joined = totals.join(p, "product_id").join(cat, "category_id", "left")
-    shaped = joined.select(
+    return joined.select(
         "product_id",
         F.col("name").alias("product_name"),
         F.coalesce(F.col("category_name"), F.lit("N/A")).alias("category_name"),
@@ -65,7 +68,11 @@ def mart_sales_by_product(model: StarModel) -> DataFrame:
         F.round(F.coalesce(F.col("rating"), F.lit(0.0)), 2).alias("avg_rating"),
         F.coalesce(F.col("reviews"), F.lit(0)).alias("total_reviews"),
     )
-    ranked = rank_desc(shaped, "_measure", "revenue_rank", ["product_id"])
+
+
+def mart_sales_by_product(model: StarModel, top: int | None = None) -> DataFrame:
+    """Per sold product: revenue, units, rating, reviews and category, ranked by revenue."""
+    ranked = rank_desc(product_sales(model), "_measure", "revenue_rank", ["product_id"], top)
     return ranked.select(
         "product_id", "product_name", "category_name",
         cents("_measure").alias("total_revenue"),
@@ -74,7 +81,7 @@ def mart_sales_by_product(model: StarModel) -> DataFrame:
     )
 
 
-def mart_sales_by_customer(model: StarModel) -> DataFrame:
+def mart_sales_by_customer(model: StarModel, top: int | None = None) -> DataFrame:
     """Per buying customer: name, country, orders, revenue and basket, ranked by revenue."""
     totals = sales_totals(model.fact_base.where(F.col("customer_id") != 0), ["customer_id"])
     c = model.dim_customer
@@ -87,7 +94,7 @@ def mart_sales_by_customer(model: StarModel) -> DataFrame:
         F.col("revenue").alias("_measure"),
         exact_mean("revenue", "priced").alias("_mean"),
     )
-    ranked = rank_desc(shaped, "_measure", "revenue_rank", ["customer_id"])
+    ranked = rank_desc(shaped, "_measure", "revenue_rank", ["customer_id"], top)
     return ranked.select(
         "customer_id", "customer_name", "country",
         F.col("total_orders").cast("long"),
@@ -121,30 +128,24 @@ def mart_customers_by_country(model: StarModel) -> DataFrame:
 def mart_sales_by_time(model: StarModel) -> DataFrame:
     """Orders, revenue and mean order value per (year, month) and per year (month 0).
 
-    The fact is aggregated once per date, then per month; the yearly rows are
-    rolled up from the monthly totals instead of scanning the fact again.
+    The sales are read and aggregated once, per month. Each month's totals then
+    count for the month and for month 0, so the yearly rows come from them too.
     """
-    per_date = sales_totals(model.fact_base, ["date_id"])
-    dates = model.dim_date.select("date_id", "year", "month")
-    monthly = combine_totals(per_date.join(dates, "date_id"), ["year", "month"])
-    yearly = combine_totals(monthly, ["year"]).withColumn("month", F.lit(0))
-
-    def shape(df: DataFrame, period: str) -> DataFrame:
-        return df.select(
-            F.col("year").cast("int"),
-            F.col("month").cast("int"),
-            F.lit(period).alias("period_type"),
-            F.col("orders").cast("long").alias("total_orders"),
-            cents("revenue").alias("total_revenue"),
-            cents(exact_mean("revenue", "priced")).alias("avg_order_value"),
-        )
-
-    return shape(monthly, "monthly").unionByName(shape(yearly, "yearly"))
+    monthly = sales_totals(model.dated_sales, ["year", "month"])
+    periods = monthly.withColumn("month", F.explode(F.array(F.col("month"), F.lit(0))))
+    return combine_totals(periods, ["year", "month"]).select(
+        F.col("year").cast("int"),
+        F.col("month").cast("int"),
+        F.when(F.col("month") == 0, "yearly").otherwise("monthly").alias("period_type"),
+        F.col("orders").cast("long").alias("total_orders"),
+        cents("revenue").alias("total_revenue"),
+        cents(exact_mean("revenue", "priced")).alias("avg_order_value"),
+    )
 
 
-def mart_sales_by_store(model: StarModel) -> DataFrame:
+def mart_sales_by_store(model: StarModel, top: int | None = None) -> DataFrame:
     """Per store with sales: name, city, country, orders, revenue and basket, ranked by revenue."""
-    totals = sales_totals(model.fact_with_store.where(F.col("store_id").isNotNull()), ["store_id"])
+    totals = model.by_store(sales_totals)
     joined = totals.join(model.dim_store, "store_id")
     shaped = joined.select(
         "store_id",
@@ -155,7 +156,7 @@ def mart_sales_by_store(model: StarModel) -> DataFrame:
         F.col("revenue").alias("_measure"),
         exact_mean("revenue", "priced").alias("_mean"),
     )
-    ranked = rank_desc(shaped, "_measure", "revenue_rank", ["store_id"])
+    ranked = rank_desc(shaped, "_measure", "revenue_rank", ["store_id"], top)
     return ranked.select(
         "store_id", "store_name", "city", "country",
         F.col("total_orders").cast("long"),
@@ -181,7 +182,7 @@ def product_supplier_totals(model: StarModel) -> DataFrame:
     return totals.join(products, "product_id").join(suppliers, "supplier_id")
 
 
-def mart_sales_by_supplier(model: StarModel) -> DataFrame:
+def mart_sales_by_supplier(model: StarModel, top: int | None = None) -> DataFrame:
     """Per supplier: revenue, mean list price over its sales, products sold; ranked by revenue."""
     per_product = product_supplier_totals(model)
     price = to_money("price")
@@ -191,7 +192,7 @@ def mart_sales_by_supplier(model: StarModel) -> DataFrame:
         F.sum(F.when(price.isNotNull(), F.col("orders"))).alias("_price_n"),
         F.count(F.lit(1)).alias("product_count"),
     )
-    ranked = rank_desc(grouped, "_measure", "revenue_rank", ["supplier_id"])
+    ranked = rank_desc(grouped, "_measure", "revenue_rank", ["supplier_id"], top)
     return ranked.select(
         "supplier_id", "supplier_name",
         unknown_if_null("supplier_country").alias("country"),
@@ -220,7 +221,7 @@ def mart_suppliers_by_country(model: StarModel) -> DataFrame:
     )
 
 
-def mart_product_quality(model: StarModel) -> DataFrame:
+def mart_product_quality(model: StarModel, top: int | None = None) -> DataFrame:
     """Per sold product: rating, reviews, sale count and revenue, ranked by rating."""
     totals = sales_totals(model.fact_base.where(F.col("product_id") != 0), ["product_id"])
     joined = totals.join(model.product_base, "product_id").join(_category_lookup(model), "category_id", "left")
@@ -233,7 +234,7 @@ def mart_product_quality(model: StarModel) -> DataFrame:
         F.col("orders").alias("sales_count"),
         F.col("revenue").alias("_revenue"),
     )
-    ranked = rank_desc(shaped, "rating", "rating_rank", ["product_id"])
+    ranked = rank_desc(shaped, "rating", "rating_rank", ["product_id"], top)
     return ranked.select(
         "product_id", "product_name", "category_name", "rating",
         F.col("reviews").cast("int"),

@@ -46,7 +46,7 @@ def stored_model(wh: Warehouse) -> StarModel:
     for name in MODEL_TABLES:
         model.__dict__[name] = wh.read(STAR, name)
     model.__dict__["fact_base"] = model.fact_sales
-    model.__dict__["fact_with_store"] = model.fact_sales
+    model.__dict__["dated_sales"] = model.fact_sales.join(model.dim_date.select("date_id", "year", "month"), "date_id")
     model.__dict__["product_base"] = model.dim_product
     return model
 

@@ -13,7 +13,16 @@ from pyspark.sql import functions as F
 from pawlytics.functions.money import cents, exact_mean, total
 from pawlytics.functions.parsing import full_name, unknown_if_null
 from pawlytics.operators.numbering import rank_desc
-from pawlytics.plans.marts import combine_totals, sales_totals
+from pawlytics.plans.marts import (
+    combine_totals,
+    mart_product_quality,
+    mart_sales_by_customer,
+    mart_sales_by_product,
+    mart_sales_by_store,
+    mart_sales_by_supplier,
+    product_sales,
+    sales_totals,
+)
 from pawlytics.plans.star import StarModel
 
 
@@ -22,35 +31,36 @@ def top_k(df: DataFrame, order: list, k: int) -> DataFrame:
     return df.orderBy(*order).limit(k)
 
 
-def top_products(mart_sales_by_product: DataFrame, k: int = 10) -> DataFrame:
-    return top_k(mart_sales_by_product, [F.col("revenue_rank").asc(), F.col("product_id").asc()], k)
+def top_products(model: StarModel, k: int = 10) -> DataFrame:
+    return top_k(mart_sales_by_product(model, k), [F.col("revenue_rank").asc(), F.col("product_id").asc()], k)
 
 
-def top_customers(mart_sales_by_customer: DataFrame, k: int = 10) -> DataFrame:
-    return top_k(mart_sales_by_customer, [F.col("revenue_rank").asc(), F.col("customer_id").asc()], k)
+def top_customers(model: StarModel, k: int = 10) -> DataFrame:
+    return top_k(mart_sales_by_customer(model, k), [F.col("revenue_rank").asc(), F.col("customer_id").asc()], k)
 
 
-def top_stores(mart_sales_by_store: DataFrame, k: int = 5) -> DataFrame:
-    return top_k(mart_sales_by_store, [F.col("revenue_rank").asc(), F.col("store_id").asc()], k)
+def top_stores(model: StarModel, k: int = 5) -> DataFrame:
+    return top_k(mart_sales_by_store(model, k), [F.col("revenue_rank").asc(), F.col("store_id").asc()], k)
 
 
-def top_suppliers(mart_sales_by_supplier: DataFrame, k: int = 5) -> DataFrame:
-    return top_k(mart_sales_by_supplier, [F.col("revenue_rank").asc(), F.col("supplier_id").asc()], k)
+def top_suppliers(model: StarModel, k: int = 5) -> DataFrame:
+    return top_k(mart_sales_by_supplier(model, k), [F.col("revenue_rank").asc(), F.col("supplier_id").asc()], k)
 
 
-def top_rated_products(mart_product_quality: DataFrame, k: int = 10) -> DataFrame:
-    return top_k(mart_product_quality, [F.col("rating_rank").asc(), F.col("product_id").asc()], k)
+def top_rated_products(model: StarModel, k: int = 10) -> DataFrame:
+    return top_k(mart_product_quality(model, k), [F.col("rating_rank").asc(), F.col("product_id").asc()], k)
 
 
 def most_reviewed_products(mart_product_quality: DataFrame, k: int = 10) -> DataFrame:
     return top_k(mart_product_quality, [F.col("reviews").desc(), F.col("product_id").asc()], k)
 
 
-def top_products_by_quantity(mart_sales_by_product: DataFrame, k: int = 10) -> DataFrame:
-    """Best sellers by units: ranks every product by total quantity, then keeps the first k."""
-    ranked = rank_desc(mart_sales_by_product, "total_quantity", "quantity_rank", ["product_id"])
+def top_products_by_quantity(model: StarModel, k: int = 10) -> DataFrame:
+    """Best sellers by units: the k products with the largest total quantity."""
+    ranked = rank_desc(product_sales(model), "total_quantity", "quantity_rank", ["product_id"], k)
     shaped = ranked.select(
-        "product_id", "product_name", "category_name", "total_quantity", "total_revenue",
+        "product_id", "product_name", "category_name",
+        F.col("total_quantity").cast("long"), cents("_measure").alias("total_revenue"),
         F.col("quantity_rank").cast("long"),
     )
     return top_k(shaped, [F.col("quantity_rank").asc(), F.col("product_id").asc()], k)
@@ -218,7 +228,7 @@ def store_sales_by_location(model: StarModel) -> DataFrame:
     Per-store totals are computed once; the city and country levels are rolled
     up from them, which avoids expanding every sale into two grouping rows.
     """
-    per_store = sales_totals(model.fact_with_store.where(F.col("store_id").isNotNull()), ["store_id"])
+    per_store = model.by_store(sales_totals)
     located = per_store.join(model.dim_store.select("store_id", "country", "city"), "store_id")
 
     def level(keys: list[str], name: str) -> DataFrame:
@@ -295,7 +305,7 @@ def repeat_customer_rate(model: StarModel) -> DataFrame:
 
 def store_monthly_trend(model: StarModel) -> DataFrame:
     """Orders, revenue and mean basket per store and calendar month, for seasonality by store."""
-    per_key = sales_totals(model.fact_with_store.where(F.col("store_id").isNotNull()), ["store_id", "date_id"])
+    per_key = model.by_store(lambda sales, store: sales_totals(sales, [*store, "date_id"]))
     dates = model.dim_date.select("date_id", "year", "month")
     monthly = combine_totals(per_key.join(dates, "date_id"), ["store_id", "year", "month"])
     named = monthly.join(model.dim_store.select("store_id", F.col("name").alias("store_name")), "store_id")

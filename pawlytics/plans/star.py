@@ -16,7 +16,7 @@ normalisation.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -330,9 +330,23 @@ class StarModel:
         return fact_base(self.rows, self.dim_date)
 
     @cached_property
-    def fact_with_store(self) -> DataFrame:
-        """The fact's rows with store id but without sale id."""
-        return attach_store(self.fact_base, self.dim_store)
+    def dated_sales(self) -> DataFrame:
+        """The fact's rows with the year and month of their date, read off the date itself."""
+        return self.rows.where(F.col("sale_date").isNotNull()).select(
+            F.year("sale_date").alias("year"), F.month("sale_date").alias("month"), "customer_id",
+            F.col("sale_quantity").alias("quantity"), F.col("sale_total_price").alias("total_price"),
+        )
+
+    def by_store(self, aggregate: Callable[[DataFrame, list[str]], DataFrame]) -> DataFrame:
+        """``aggregate(sales, keys)`` per store_id, over the sales whose store is known.
+
+        Without stored ids, sales are aggregated by the store's name and city,
+        and the id is looked up afterwards: once per store, not once per sale.
+        """
+        if "store_id" in self.fact_base.columns:
+            return aggregate(self.fact_base.where(F.col("store_id").isNotNull()), ["store_id"])
+        named = aggregate(self.fact_base, ["store_name", "store_city"])
+        return attach_store(named, self.dim_store).where(F.col("store_id").isNotNull())
 
     @cached_property
     def product_base(self) -> DataFrame:

@@ -31,6 +31,9 @@ def test_rank_desc_matches_sql_rank(spark):
     for i, m in data:
         greater = sum(1 for _, x in data if x is not None and (m is None or x > m))
         assert got[i] == greater + 1
+    for top in (1, 20, 700, 5000):
+        first = {r["id"]: r["rk"] for r in rank_desc(df, "m", "rk", ["id"], top).collect()}
+        assert first == dict(sorted(got.items(), key=lambda r: (r[1], r[0]))[:top])
 
 
 def test_first_row_per_key_keeps_whole_first_row(spark):

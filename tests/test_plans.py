@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pawlytics import jobs
 from pawlytics.operators.numbering import first_row_per_key
+from pawlytics.plans.marts import sales_totals
 
 
 def plan_text(df) -> str:
@@ -34,3 +35,22 @@ def test_time_mart_needs_no_global_numbering(spark, small_dir):
     df = jobs.mart_sales_by_time(spark, small_dir)
     assert len(tracker.getJobIdsForGroup()) == before, "building the plan ran jobs"
     assert "rangepartitioning" not in plan_text(df).lower()
+
+
+def test_time_mart_reads_each_source_once(spark, small_dir):
+    assert plan_text(jobs.mart_sales_by_time(spark, small_dir)).count("FileScan parquet") == 2
+
+
+def test_top_lists_order_only_their_rows(spark, small_dir):
+    tracker = spark.sparkContext.statusTracker()
+    before = len(tracker.getJobIdsForGroup())
+    for name in ["top_products", "top_customers", "top_rated_products", "top_products_by_quantity"]:
+        text = plan_text(getattr(jobs, name)(spark, small_dir))
+        assert "TakeOrderedAndProject" in text and "rangepartitioning" not in text.lower(), name
+    assert len(tracker.getJobIdsForGroup()) == before, "a whole mart was numbered"
+
+
+def test_sales_are_aggregated_before_the_store_lookup(spark, small_dir):
+    model = jobs.model_from_folder(spark, small_dir)
+    plan = model.by_store(sales_totals)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join ") < plan.index("Aggregate [store_name"), "the lookup stands above the aggregation"
