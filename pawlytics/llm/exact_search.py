@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pawlytics.llm.vectors import best, least_scores, scan, valid_vectors
+from pawlytics.llm.vectors import best, least_scores, scan, search_lengths, valid_vectors
 from pawlytics.operators.lineage import materialize
 
 
@@ -82,9 +82,9 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 20, pivots: in
 def search_embeddings(table: DataFrame, k: int = 20, scale: int = 64, every: int = 20) -> DataFrame:
     """Exact top ``k`` of the vectors whose id is divisible by ``every``, on components floor(scale * x).
 
-    Scores are whole numbers. See ``valid_vectors`` for rows that take no part.
+    Vectors are compared with others as long. Scores are whole numbers. See ``valid_vectors`` for rows that take no part.
     """
     whole = F.transform("vector", lambda x: F.floor(x * scale).cast("double"))
     vectors = valid_vectors(table).select("vec_id", whole.alias("vector"))
-    found = top_products(vectors, vectors.where(F.col("vec_id") % every == 0), k)
+    found = search_lengths(vectors, top_products, k, every)
     return found.withColumn("score", F.col("score").cast("long"))

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pawlytics.llm.vectors import best, least_scores, scan, valid_vectors
+from pawlytics.llm.vectors import best, least_scores, scan, search_lengths, valid_vectors
 from pawlytics.operators.lineage import materialize
 
 BITS = 32
@@ -92,6 +92,5 @@ def neighbours(
 
 
 def search_embeddings(table: DataFrame, k: int = 20, every: int = 20) -> DataFrame:
-    """Neighbours of the vectors whose id is divisible by ``every``; zero vectors take no part."""
-    vectors = valid_vectors(table, zero=False)
-    return neighbours(vectors, vectors.where(F.col("vec_id") % every == 0), k)
+    """Neighbours of the vectors whose id is divisible by ``every``, among vectors as long; zero vectors take no part."""
+    return search_lengths(valid_vectors(table, zero=False), neighbours, k, every)

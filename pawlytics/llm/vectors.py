@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -14,16 +17,15 @@ SLICE = 128  # queries scored at once
 def valid_vectors(table: DataFrame, zero: bool = True) -> DataFrame:
     """The rows (vec_id, vector) that can be searched, with components as doubles.
 
-    A row takes no part if its id or vector is null, a component is null or not
-    finite, all are zero (unless ``zero``), or it is shorter than the table's longest.
+    A row takes no part if its id or vector is null, the vector is empty, a
+    component is null or not finite, or all are zero (unless ``zero``).
     """
     rows = table.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vector"))
     finite = F.forall("vector", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)) & ~F.isnan(x))
     rows = rows.where(F.col("vec_id").isNotNull() & (F.size("vector") > 0) & finite)
     if not zero:
         rows = rows.where(F.exists("vector", lambda x: x != 0))
-    longest = rows.agg(F.max(F.size("vector"))).first()[0] or 0
-    return rows.where(F.size("vector") == longest)
+    return rows
 
 
 def _split(rows: DataFrame, others: DataFrame, own: str, other: str, most: int) -> tuple[DataFrame, DataFrame]:
@@ -87,3 +89,28 @@ def best(found: DataFrame, k: int) -> DataFrame:
 def least_scores(found: DataFrame, k: int) -> DataFrame:
     """Each query's k-th best score so far (query_id, bound); queries with fewer are left out."""
     return best(found, k).where(F.col("rank") == k).select("query_id", F.col("score").alias("bound"))
+
+
+def search_lengths(
+    vectors: DataFrame, search: Callable[[DataFrame, DataFrame, int], DataFrame], k: int, every: int, few: int = 4096
+) -> DataFrame:
+    """The best ``k`` of the vectors whose id is divisible by ``every``, each among the vectors of its own length.
+
+    ``search`` (vectors, queries, k) finds them for the commonest length and every
+    other one with more than ``few`` vectors. What is left is compared whole, all
+    lengths at once, so that stray vectors do not cost an index each.
+    """
+    length, asked = F.size("vector"), F.col("vec_id") % every == 0
+    counts = vectors.groupBy(length.alias("length")).count().orderBy(F.desc("count"), "length").collect()
+    if len(counts) < 2:
+        return search(vectors, vectors.where(asked), k)
+    common = [r["length"] for i, r in enumerate(counts) if i == 0 or r["count"] > few]
+    alike = [vectors.where(length == n) for n in common]
+    found = [search(own, own.where(asked), k).select("query_id", "vec_id", "score") for own in alike]
+    if len(common) < len(counts):
+        rest = vectors.where(~length.isin(common)).withColumn("bucket", length)
+        held = rest.select("bucket", F.lit(0.0).alias("key"), "vec_id", "vector")
+        whole = [F.lit(x).alias(name) for name, x in (("key", 0.0), ("low", 0.0), ("high", 0.0), ("bound", float("-inf")))]
+        own = [F.col(c).alias(name) for c, name in (("bucket", "bucket"), ("vec_id", "query_id"), ("vector", "vector"))]
+        found.append(scan(held, rest.where(asked).dropDuplicates(["bucket", "vec_id"]).select(*own, *whole), k))
+    return best(reduce(DataFrame.unionByName, found), k)

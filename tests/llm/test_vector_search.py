@@ -60,6 +60,13 @@ def test_few_and_no_vectors(spark, search):
     assert search(rows.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("search", [exact_search.search_embeddings, prefix_forest.search_embeddings])
+def test_each_length_is_searched_among_its_own(spark, search):
+    rows = [(i, [1.0 + i, 1.0], "") for i in range(30)] + [(i, [1.0, float(i), 2.0], "") for i in range(40, 50)] + [(60, [1.0] * 9, "")]
+    found = {q: [v for v, _ in f] for q, f in collected(search(spark.createDataFrame(rows, SCHEMA), k=3)).items()}
+    assert found == {0: [29, 28, 27], 20: [29, 28, 27], 40: [49, 48, 47]}
+
+
 def test_blocks_leave_nothing_out(spark):
     rng = np.random.default_rng(1)
     values = rng.integers(-9, 9, (300, 4)).astype(float)
