@@ -39,6 +39,7 @@ FAMILIES = {
 }
 FAMILY_OF = {language: family for family, languages in FAMILIES.items() for language in languages.split()}
 BUCKETS = 4096
+DRAWS = 1 << 52
 LETTER = re.compile(r"[^\W\d_]")
 #: ASCII characters other than letters count as a space.
 PLAIN = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
@@ -106,21 +107,34 @@ class LanguageModel:
         return language, family_score * score
 
 
+def draw_examples(labelled: DataFrame, per_language: int) -> DataFrame:
+    """About ``per_language`` different texts (lang, text) of every language, and one at least.
+
+    Texts are drawn by a hash, and copies count once. Rows where text or lang is null are left out.
+    """
+    known = labelled.select("lang", "text", F.pmod(F.xxhash64("text"), F.lit(DRAWS)).alias("draw"))
+    known = known.where("text is not null and lang is not null")
+    counts = known.select("lang", "draw").distinct().groupBy("lang").agg(F.count("*").alias("n"), F.min("draw").alias("least"))
+    limits = {r["lang"]: float(max(r["least"], per_language / r["n"] * DRAWS)) for r in counts.collect()}
+    if not limits:
+        return known.select("lang", "text").limit(0)
+    limit = F.create_map(*[F.lit(x) for pair in limits.items() for x in pair])[F.col("lang")]
+    return known.where(F.col("draw") <= limit).dropDuplicates(["lang", "draw"]).select("lang", "text")
+
+
 def train(labelled: DataFrame, examples_per_language: int = 1500) -> LanguageModel:
     """Fits the machines on rows (text, lang); rows where either is null are left out.
 
-    About ``examples_per_language`` texts of each language are drawn by a hash of
-    the text, which bounds the training time whatever the size of the table.
+    About ``examples_per_language`` different texts of each language are drawn,
+    which bounds the training time whatever the size of the table.
     Without labelled rows the model calls every text undetermined.
     """
-    known = labelled.select("text", "lang").where("text is not null and lang is not null")
-    counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
-    if not counts:
-        return LanguageModel(PairwiseMachines([]), {})
-    share = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, examples_per_language / n)])
-    drawn = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
-    family_of = {language: FAMILY_OF.get(language, language) for language in sorted(counts)}
+    drawn = draw_examples(labelled, examples_per_language)
     examples = materialize(drawn.select("lang", _described("text").alias("features")))
+    languages = sorted(r["lang"] for r in examples.select("lang").distinct().collect())
+    if not languages:
+        return LanguageModel(PairwiseMachines([]), {})
+    family_of = {language: FAMILY_OF.get(language, language) for language in languages}
     examples = examples.select("lang", array_to_vector("features").alias("features")).coalesce(4).cache()
     family = F.create_map(*[F.lit(x) for pair in family_of.items() for x in pair])[F.col("lang")]
     names = sorted(set(family_of.values()))

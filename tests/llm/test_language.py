@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from pawlytics.llm.language import identify, identify_documents, train
+from pawlytics.llm.language import draw_examples, identify, identify_documents, train
 
 
 def test_held_out_accuracy(spark, medium_dir):
@@ -26,3 +26,18 @@ def test_odd_rows_and_single_languages(spark):
     assert train(rows.where("lang = 'en'")).predict("any text") == ("en", 1.0)
     assert {r.lang_pred for r in identify_documents(rows.withColumn("lang", F.lit(None).cast("string"))).collect()} == {"und"}
     assert identify_documents(rows.limit(0)).count() == 0
+
+
+def test_every_language_has_examples_and_copies_count_once(spark):
+    copies = [(f"{word} {word}", f"l{word}") for word in "abcdefgh" for _ in range(500)]
+    rows = spark.createDataFrame(copies + [(f"text {i}", "many") for i in range(3000)], "text string, lang string")
+    drawn = {lang: [r.text for r in draw_examples(rows, 100).where(F.col("lang") == lang).collect()] for lang in ("la", "lh", "many")}
+    assert drawn["la"] == ["a a"] and drawn["lh"] == ["h h"]
+    assert 50 < len(drawn["many"]) == len(set(drawn["many"])) < 150
+    assert draw_examples(rows, 100).select("lang").distinct().count() == 9
+
+
+def test_a_language_of_many_copies_is_learned(spark):
+    english = [(f"the cat and the dog number {i} of the house", "en") for i in range(50)]
+    rows = spark.createDataFrame(english + [("der Hund und die Katze", "de"), ("das Haus und der Garten", "de")] * 400, "text string, lang string")
+    assert train(rows, examples_per_language=20).predict("der Hund und die Katze")[0] == "de"
