@@ -40,3 +40,22 @@ def test_notices_survive_small_changes(spark):
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert [r.labels for r in scan(rows).orderBy("doc_id").collect()] == ["bsd", "bsd", "", "cc-by-nc"]
     assert scan(rows.limit(0)).count() == 0
+
+
+def test_common_wordings_and_words_that_tell_licenses_apart(spark):
+    grant = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"
+    cases = {
+        "subject to the terms of the Mozilla Public License, v. 2.0.": "mpl",
+        "This work is licensed under a CC BY-NC 4.0 license": "cc-by-nc",
+        "available under the CC BY 4.0 license": "cc-by",
+        "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": "cc-by-nc",
+        "licensed under a Creative Commons Attribution-ShareAlike 4.0 License": "cc-by-sa",
+        "licensed under CC BY-NC-ND 4.0": "",
+        "the GNU Lesser General Public Licence": "lgpl",
+        grant.replace("hereby", "herewith").replace("copy", "version"): "mit",
+        grant.replace("this software", "the Font Software"): "",
+        "Redistribution and use in source or binary forms, with or without changes, are permitted": "bsd",
+        "Redistribution and use in source and binary forms is forbidden": "",
+    }
+    found = scan(spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert {text: r.labels for text, r in zip(cases, found, strict=True)} == cases
