@@ -33,10 +33,12 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Draws documents to the sources' target weights; a document drawn several times is repeated."""
-    mixed = mixing.mix(docs, mixing.word_count(F.col("text")), F.array("source")).where("taken > 0")
-    copies = materialize(mixed.groupBy("doc_id").agg(F.max(F.expr("int(taken div size)")).alias("_copies")))
-    drawn = docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-    return drawn.select(docs.columns)
+    columns = docs.columns
+    docs = materialize(docs.withColumn("_row", F.monotonically_increasing_id()))  # ids may be missing or repeated
+    mixed = mixing.mix(docs, mixing.word_count(F.col("text")), F.array("source"), keep=["_row"]).where("taken > 0")
+    copies = materialize(mixed.select("_row", F.expr("int(taken div size)").alias("_copies")))
+    drawn = docs.join(copies, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    return drawn.select(columns)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -105,7 +105,7 @@ def route(
 
 def _fill(rows: pd.DataFrame) -> pd.DataFrame:
     """Gives a further copy to documents in seeded order as long as they fit in what is left."""
-    rows = rows.sort_values(["draw", "doc_id", "size"], ignore_index=True)
+    rows = rows.sort_values(["draw", "doc_id", "size", "row"], ignore_index=True)
     left, extra = int(rows["left"].iloc[0]) if len(rows) else 0, []
     for size in rows["size"]:
         extra.append(size if size <= left else 0)
@@ -114,6 +114,16 @@ def _fill(rows: pd.DataFrame) -> pd.DataFrame:
     return rows
 
 
+def _tell_apart(rows: DataFrame) -> DataFrame:
+    """Gives equal rows different draws, which are the same ones however the rows are spread."""
+    counts = rows.groupBy("row", "part").agg(F.count("*").alias("held"))
+    before = F.sum("held").over(Window.partitionBy("row").orderBy("part")) - F.col("held")
+    counts = counts.select("row", "part", before.alias("before"))
+    place = F.row_number().over(Window.partitionBy("row", "part").orderBy("draw"))
+    numbered = rows.withColumn("place", place).join(counts, ["row", "part"])
+    return numbered.withColumn("draw", F.xxhash64("draw", F.col("before") + F.col("place"))).select(rows.columns)
+
+
 def mix(
     documents: DataFrame,
     size: Column,
@@ -121,6 +131,7 @@ def mix(
     weights: Sequence[float] = (5, 2, 1),
     most_copies: int = 3,
     seed: int = 17,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """How many tokens the mix takes from every row of ``documents``, copies counted.
 
@@ -128,7 +139,9 @@ def mix(
     null source is a source of its own. Returns doc_id, sources (distinct and
     sorted), size, source_size and target (of its sources together) and taken,
     which is a whole number of copies of the row, at most ``most_copies``.
-    Reruns with one seed agree. A row without tokens gives none, repeated rows
+    Columns named in ``keep`` follow, so that a row can be found again by them.
+    Reruns with one seed agree: documents are drawn by their doc_id, or by their
+    other columns but ``keep`` where it is null. A row without tokens gives none, repeated rows
     count separately, and an empty table gives an empty result.
 
     The driver sees one row per membership pattern. Within a pattern, rows fall
@@ -137,14 +150,21 @@ def mix(
     sqrt(rows) / 8 buckets, so neither their list nor one bucket grows large.
     """
     spark = documents.sparkSession
+    named, row = F.col("doc_id").isNotNull(), F.xxhash64(*[c for c in documents.columns if c not in keep])
     rows = materialize(
         documents.select(
             F.col("doc_id").cast("long").alias("doc_id"),
             F.array_sort(F.array_distinct(sources)).alias("sources"),
             size.cast("long").alias("size"),
-            F.xxhash64(F.lit(seed), "doc_id").alias("draw"),
+            F.when(named, F.xxhash64(F.lit(seed), "doc_id")).otherwise(F.xxhash64(F.lit(seed), row)).alias("draw"),
+            row.alias("row"),
+            F.spark_partition_id().alias("part"),
+            *keep,
         )
     )
+    unnamed = rows.where(~named)
+    if not unnamed.isEmpty():
+        rows = rows.where(named).unionByName(materialize(_tell_apart(unnamed)))
     patterns = {
         tuple(p["sources"]): p
         for p in rows.groupBy("sources").agg(F.sum("size").alias("total"), F.count("*").alias("n")).collect()
@@ -172,6 +192,7 @@ def mix(
     further = F.when(F.col("bucket") < F.col("cut"), 1).otherwise(0)
     dealt = dealt.join(ends, F.col("of") == F.col("cut_of")).withColumn("taken", F.col("size") * (F.col("copies") + further))
     last = F.col("bucket") == F.col("cut")
-    filled = dealt.where(last).groupBy("of").applyInPandas(_fill, dealt.schema)
-    columns = ["doc_id", "sources", "size", "source_size", "target", "taken"]
+    ending = dealt.where(last).withColumn("doc_id", F.col("doc_id").cast("string"))  # pandas rounds large numbers beside nulls
+    filled = ending.groupBy("of").applyInPandas(_fill, ending.schema).withColumn("doc_id", F.col("doc_id").cast("long"))
+    columns = ["doc_id", "sources", "size", "source_size", "target", "taken", *keep]
     return dealt.where(~last).select(columns).unionByName(filled.select(columns))

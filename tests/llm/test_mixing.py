@@ -60,6 +60,14 @@ def test_overlapping_sources_and_empty_tables(spark):
     assert mix(docs.limit(0), F.lit(10), F.col("of")).count() == 0
 
 
+def test_documents_without_ids_are_drawn_one_by_one(spark):
+    rows = [(None, "w " * (i % 5 + 1), f"s{i % 2}") for i in range(400)] + [((1 << 62) + i, "w", "s0") for i in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    first, again = (mix(d, word_count(F.col("text")), F.array("source")).collect() for d in (docs, docs.repartition(7)))
+    assert sorted(map(str, first)) == sorted(map(str, again))
+    assert {r.doc_id for r in first} == {r[0] for r in rows}
+
+
 def test_word_count(spark):
     texts = [(" a\tb\x0bc\r\n", 3), ("", 0), (None, 0), ("a\xa0b é", 2)]
     assert all(r.n == r.found for r in spark.createDataFrame(texts, "t string, n int").select("n", word_count(F.col("t")).alias("found")).collect())

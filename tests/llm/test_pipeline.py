@@ -28,3 +28,10 @@ def test_stages_take_effect(spark, tmp_path):
     assert out.where("not lossless or n_tokens != size(ids)").count() == 0
     shares = {r.source: r.n for r in out.groupBy("source").agg(F.count("*").alias("n")).collect()}
     assert shares["s0"] == shares["s3"] > shares["s1"] > shares["s2"]
+
+
+def test_mix_draws_documents_without_ids(spark):
+    rows = [(i, "w " * 10, "a") for i in range(100)] + [(None, "x " * 10, "b")] * 100
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = corpus_pipeline.mix_sources(spark, docs, "")
+    assert {r.source: r["count"] for r in mixed.groupBy("source").count().collect()} == {"a": 142, "b": 57}
