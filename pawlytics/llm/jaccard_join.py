@@ -194,6 +194,7 @@ def near_duplicates(
     recall: float = 0.999,
     block_rows: int = 1000,
     block_shingles: int = 1_000_000,
+    detailed: bool = False,
 ) -> DataFrame:
     """Every row's class of near duplicates and its number of links.
 
@@ -201,6 +202,8 @@ def near_duplicates(
     together) and n_links (other rows whose shingles have a Jaccard similarity
     of ``threshold`` or more, copies counted). A text that is null or has no words
     stands alone in a class named by its own doc_id. Repeated rows are copies.
+    ``detailed`` adds row, a hash of doc_id and text, and root, which is the same
+    for all rows of a class and null for a text without words.
 
     Families of near duplicates are compared in blocks of about ``block_rows``
     texts or ``block_shingles`` shingles, and the pairs of blocks are spread over
@@ -238,23 +241,32 @@ def near_duplicates(
     nodes = nodes.withColumn("root", F.coalesce("root", "node"))
     named = nodes.groupBy("root").agg(F.min("doc_id").alias("class_id"))
     nodes = nodes.join(named, "root").select(
-        "node", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
-    )
-    return rows.select("doc_id", "node").join(nodes, "node", "left").select(
-        "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
+        "node", "root", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
     )
+    found = rows.select("doc_id", "row", "node").join(nodes, "node", "left")
+    columns = ["doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")]
+    return found.select(*columns, *["row", "root"] * detailed)
 
 
 def keep_one_of_each(documents: DataFrame) -> DataFrame:
     """``documents`` with only the row of the smallest doc_id from each class of near duplicates.
 
-    Rows without an id are kept, and of rows that repeat an id with the same text one is.
+    Rows without an id are kept. An id may stand on texts of several classes, and
+    each class keeps one; where its smallest id stands on several rows, one is kept.
     """
-    found = materialize(near_duplicates(documents))
-    others = materialize(found.where("doc_id != class_id").select("doc_id").distinct())
-    repeated = materialize(found.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id"))
-    kept = documents.join(others, "doc_id", "left_anti").select(documents.columns)
-    if repeated.isEmpty():
-        return kept
-    once = kept.join(repeated, "doc_id", "left_semi").select(documents.columns).dropDuplicates(["doc_id", "text"])
-    return kept.join(repeated, "doc_id", "left_anti").select(documents.columns).unionByName(once)
+    found = near_duplicates(documents, detailed=True).where("doc_id is not null")
+    alike = F.xxhash64("root", F.when(F.col("root").isNull(), F.col("row")))
+    found = materialize(found.select("doc_id", "class_id", F.col("row").alias("_row"), alike.alias("alike")))
+    repeated = found.where("doc_id = class_id").groupBy("doc_id", "alike").agg(F.min("_row").alias("first"), F.count("*").alias("n"))
+    repeated = materialize(repeated.where("n > 1"))
+    others, any_repeated = found.where("doc_id != class_id").select("doc_id", "_row"), not repeated.isEmpty()
+    if any_repeated:
+        further = found.join(repeated, ["doc_id", "alike"]).where(F.col("_row") != F.col("first"))
+        others = others.unionByName(further.select("doc_id", "_row"))
+    others, by = materialize(others.distinct()), ["doc_id", "_row"]
+    kept = documents.withColumn("_row", F.xxhash64("doc_id", "text")).join(others, by, "left_anti")
+    if not any_repeated:
+        return kept.select(documents.columns)
+    copies = repeated.select("doc_id", F.col("first").alias("_row"))
+    once = kept.join(copies, by, "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(copies, by, "left_anti").unionByName(once).select(documents.columns)

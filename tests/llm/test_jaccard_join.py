@@ -5,7 +5,7 @@ import random
 import pytest
 
 from pawlytics.llm.components import components
-from pawlytics.llm.jaccard_join import near_duplicates
+from pawlytics.llm.jaccard_join import keep_one_of_each, near_duplicates
 
 
 def brute_force(texts):
@@ -46,6 +46,16 @@ def test_repeated_rows_and_empty_tables(spark):
     assert near_duplicates(rows.limit(0)).count() == 0
 
 
+def test_one_row_of_each_class_is_kept_where_ids_repeat(spark):
+    a, b = (" ".join(f"{x}{i}" for i in range(40)) for x in "ab")
+    rows = [(3, a), (7, a), (7, b), (None, a), (9, None), (9, None)]
+    kept = keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(3, a), (7, b), (None, a), (9, None)], key=str)
+    near = spark.createDataFrame([(3, a), (3, a), (3, a + " more"), (3, b)], "doc_id long, text string")
+    texts = [r.text for r in keep_one_of_each(near).collect()]
+    assert len(texts) == 2 and b in texts
+
+
 def test_components_of_paths_and_loops(spark):
     edges = [(i, i + 1) for i in range(0, 60) if i % 20 != 19] + [(7, 7), (3, 0), (80, 70), (80, 75)]
     found = {r.node: r.root for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
