@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 from pawlytics.llm import (
     byte_tokens,
     exact_search,
+    hard_negatives,
     jaccard_join,
     language,
     licenses,
     mixing,
     piece_tokens,
     prefix_forest,
+    token_alignment,
+    url_filter,
 )
 from pawlytics.llm import personal_data as personal_data_spans
 
@@ -68,3 +71,30 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def top_embedding_products(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 largest inner products of every twentieth embedding, exactly, on whole-number components."""
     return exact_search.search_embeddings(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document, and how common their links are."""
+    return token_alignment.align_documents(spark.read.parquet(f"{folder}/documents.parquet"))
+
+
+def hard_negative_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding, where every seventh one's label is wrong by one."""
+    table = spark.read.parquet(f"{folder}/embeddings.parquet")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine(table.withColumn("label", label), "anchor_id % 100 = 0")
+
+
+#: Rules for the hosts of ``pages``.
+PAGE_RULES = [
+    url_filter.Rule("com", "/", url_filter.ALLOW),
+    url_filter.Rule("example.com", "/en/", url_filter.BLOCK),
+    url_filter.Rule("www.example.com", "/en/", url_filter.ALLOW),
+    url_filter.Rule("net", "/es/", url_filter.BLOCK),
+    url_filter.Rule("net", "/fr/", url_filter.BLOCK),
+]
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether every page's URL is allowed or blocked, by rule or by what its host's labelled pages suggest."""
+    return url_filter.judge(spark.read.parquet(f"{folder}/pages.parquet"), PAGE_RULES)

@@ -8,13 +8,13 @@ members. Spark trains the machines from labelled texts.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.ml.classification import LinearSVC
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -40,7 +40,7 @@ FAMILIES = {
 FAMILY_OF = {language: family for family, languages in FAMILIES.items() for language in languages.split()}
 BUCKETS = 4096
 DRAWS = 1 << 52
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 #: ASCII characters other than letters count as a space.
 PLAIN = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 
@@ -135,21 +135,21 @@ def train(labelled: DataFrame, examples_per_language: int = 1500) -> LanguageMod
     if not languages:
         return LanguageModel(PairwiseMachines([]), {})
     family_of = {language: FAMILY_OF.get(language, language) for language in languages}
-    examples = examples.select("lang", array_to_vector("features").alias("features")).coalesce(4).cache()
+    examples = examples.select("lang", array_to_vector("features").alias("features")).coalesce(4)
     family = F.create_map(*[F.lit(x) for pair in family_of.items() for x in pair])[F.col("lang")]
     names = sorted(set(family_of.values()))
-    model = LanguageModel(
+    return LanguageModel(
         PairwiseMachines.fit(examples, family, names),
         {n: PairwiseMachines.fit(examples, F.col("lang"), [k for k, f in family_of.items() if f == n]) for n in names},
     )
-    examples.unpersist()
-    return model
 
 
 def identify(model: LanguageModel, text: Column) -> Column:
     """A struct of lang_pred and score (0 to 1) for the whole of ``text``.
 
     A text that is null or has no letter is undetermined (``und``), with score 0.
+    The column counts as nondeterministic, so that a filter on it stays above it
+    and no text is judged twice.
     """
 
     @F.pandas_udf("lang_pred string, score double")
@@ -157,7 +157,7 @@ def identify(model: LanguageModel, text: Column) -> Column:
         for texts in batches:
             yield pd.DataFrame([model.predict(t) for t in texts], columns=["lang_pred", "score"])
 
-    return predict(text)
+    return predict.asNondeterministic()(text)
 
 
 def identify_documents(documents: DataFrame, folds: int = 4, held_out_fold: int = 2) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 import numpy as np
@@ -14,13 +14,13 @@ FOUND = "query_id long, vec_id long, score double"
 SLICE = 128  # queries scored at once
 
 
-def valid_vectors(table: DataFrame, zero: bool = True) -> DataFrame:
-    """The rows (vec_id, vector) that can be searched, with components as doubles.
+def valid_vectors(table: DataFrame, zero: bool = True, keep: Sequence[str] = ()) -> DataFrame:
+    """The rows (vec_id, vector and the columns in ``keep``) that can be searched, with components as doubles.
 
     A row takes no part if its id or vector is null, the vector is empty, a
     component is null or not finite, or all are zero (unless ``zero``).
     """
-    rows = table.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vector"))
+    rows = table.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vector"), *keep)
     finite = F.forall("vector", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)) & ~F.isnan(x))
     rows = rows.where(F.col("vec_id").isNotNull() & (F.size("vector") > 0) & finite)
     if not zero:

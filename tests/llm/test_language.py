@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from pawlytics.llm.language import draw_examples, identify, identify_documents, train
+from pawlytics.llm.language import LanguageModel, PairwiseMachines, draw_examples, identify, identify_documents, train
 
 
 def test_held_out_accuracy(spark, medium_dir):
@@ -41,3 +41,16 @@ def test_a_language_of_many_copies_is_learned(spark):
     english = [(f"the cat and the dog number {i} of the house", "en") for i in range(50)]
     rows = spark.createDataFrame(english + [("der Hund und die Katze", "de"), ("das Haus und der Garten", "de")] * 400, "text string, lang string")
     assert train(rows, examples_per_language=20).predict("der Hund und die Katze")[0] == "de"
+
+
+def test_signs_that_are_no_letters_have_no_language(spark):
+    model = LanguageModel(PairwiseMachines(["x"]), {"x": PairwiseMachines(["en"])})
+    assert [model.predict(t)[0] for t in ("12 ½ %", "²", "Ⅷ", "_", "é", "ʰ", "日")] == ["und"] * 4 + ["en"] * 3
+
+
+def test_a_filter_does_not_judge_texts_twice(spark):
+    model = LanguageModel(PairwiseMachines(["x"]), {"x": PairwiseMachines(["en"])})
+    rows = spark.createDataFrame([("some text", None)], "text string, lang string")
+    found = rows.withColumn("found", identify(model, F.col("text"))["lang_pred"]).where("found != 'und'")
+    plan = found.withColumn("lang", F.coalesce("lang", "found"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
