@@ -35,3 +35,17 @@ def test_mix_draws_documents_without_ids(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     mixed = corpus_pipeline.mix_sources(spark, docs, "")
     assert {r.source: r["count"] for r in mixed.groupBy("source").count().collect()} == {"a": 142, "b": 57}
+
+
+def test_names_of_other_columns_do_not_matter(spark):
+    names = ["_found", "_row", "_copies", "_copy", "of_spans", "row", "node", "other_columns", "size"]
+    rows = [(i, f"{w} " * 12 + "mail jane@example.org", "en", "a", *[i] * len(names)) for i, w in enumerate(["one", "two", "three"])]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "lang", "source", *names])
+    for name, stage in corpus_pipeline.STAGES[:4]:
+        docs = stage(spark, docs, "")
+        assert {(r.doc_id, *[r[n] for n in names]) for r in docs.collect()} == {(i, *[i] * len(names)) for i in range(3)}, name
+
+
+def test_no_documents(spark, tmp_path):
+    spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
