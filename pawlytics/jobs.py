@@ -9,8 +9,9 @@ tables take a warehouse root as well.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pawlytics.plans import approx, audits, marts, refresh, reports
+from pawlytics.plans import approx, audits, customers, file_loads, marts, products, refresh, reports, spelling
 from pawlytics.plans.staging import staged_rows
 from pawlytics.plans.staging import typed_source as build_typed_source
 from pawlytics.plans.star import StarModel
@@ -251,6 +252,19 @@ def load_csv_source_b(spark: SparkSession, folder: str) -> DataFrame:
     return csv_lines.parse_source_b(read_table(spark, folder, "sale_files"))
 
 
+def refresh_from_files(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Loads the CSV export files into both stored sources and builds all tables from them; returns all row counts.
+
+    Files whose number ends in 5 to 9, as in ``sales (17).csv``, belong to source A, all others to source B.
+    """
+    lines = read_table(spark, folder, "sale_files")
+    to_a = F.col("file_name").rlike(r"\([0-9]*[5-9]\)\.csv\z")
+    names = lines.select("file_name", to_a.alias("to_a")).distinct().collect()
+    files_a, files_b = ([r["file_name"] for r in names if r["to_a"] == own] for own in (True, False))
+    releases = Releases(spark, root or f"{default_root(spark, folder)}/from_files")
+    return file_loads.refresh_from_files(lines, files_a, files_b, releases)
+
+
 def approx_customers_by_country(spark: SparkSession, folder: str) -> DataFrame:
     return approx.approx_customers_by_country(model_from_folder(spark, folder))
 
@@ -277,3 +291,31 @@ def store_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 def seller_country_ranking(spark: SparkSession, folder: str) -> DataFrame:
     return reports.seller_country_ranking(model_from_folder(spark, folder))
+
+
+def best_customer_records(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.best_customer_records(StarModel.from_src(typed_source(spark, folder)))
+
+
+def recover_unknown_buyers(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.recover_unknown_buyers(StarModel.from_src(typed_source(spark, folder)))
+
+
+def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_segments(model_from_folder(spark, folder))
+
+
+def customer_activity_span(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_activity_span(model_from_folder(spark, folder))
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    return products.products_bought_together(model_from_folder(spark, folder))
+
+
+def product_price_drift(spark: SparkSession, folder: str) -> DataFrame:
+    return products.product_price_drift(model_from_folder(spark, folder))
+
+
+def merge_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return spelling.merge_spelling_variants(model_from_folder(spark, folder))

@@ -19,7 +19,7 @@ from pawlytics.plans.marts import MART_BUILDERS
 from pawlytics.plans.staging import typed_source
 from pawlytics.plans.star import StarModel
 from pawlytics.schema import DIMENSIONS, MARTS, MODEL_TABLES, SORT_KEYS
-from pawlytics.sinks.warehouse import Warehouse
+from pawlytics.sinks.warehouse import Releases, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -170,3 +170,12 @@ def build_all(raw_a: DataFrame, raw_b: DataFrame, wh: Warehouse) -> Warehouse:
     build_star_model(raw_a, raw_b, wh)
     build_report_marts(wh)
     return wh
+
+
+def publish_release(raw_a: DataFrame, raw_b: DataFrame, releases: Releases) -> DataFrame:
+    """Builds all 18 tables apart from what is being read, then switches readers to them at once.
+
+    Returns each table's row count in the previous and in the new release.
+    """
+    releases.publish(build_all(raw_a, raw_b, releases.start()), MODEL_ENTRIES + MART_ENTRIES)
+    return releases.changes_in_size(MODEL_ENTRIES + MART_ENTRIES)

@@ -105,11 +105,14 @@ def _int_or_fail(c: F.Column, what: str) -> F.Column:
     )
 
 
-def parse_source_a(lines: DataFrame) -> DataFrame:
-    """Raw source-A rows: fields by position, unquoted empty is NULL, ``""`` is ``''``."""
+def parse_source_a(lines: DataFrame, with_file: bool = False) -> DataFrame:
+    """Raw source-A rows: fields by position, unquoted empty is NULL, ``""`` is ``''``.
+
+    ``with_file`` puts each record's file_name first.
+    """
     recs = csv_records(lines).where(F.col("record_no") > 1)
-    parsed = recs.select(_fields().alias("r"))
-    cols = []
+    parsed = recs.select("file_name", _fields().alias("r"))
+    cols = [F.col("file_name")] if with_file else []
     for i, name in enumerate(RAW_COLUMNS):
         v = F.col(f"r.f{i}")
         if name == "id":
