@@ -133,49 +133,34 @@ ENTITY_ATTRIBUTES = {
 }
 
 
-def _entity_rows(src: DataFrame, entity: str) -> DataFrame:
-    keys, _ = ENTITY_ATTRIBUTES[entity]
-    if entity in ("store", "supplier"):
-        return src.where(F.col(keys[0]).isNotNull() & (F.col(keys[0]) != ""))
-    return src.where(F.col(keys[0]) != 0)
+def _keyed_attributes(entity: str) -> F.Column:
+    """The entity's key on a staged row with one hash of all its attributes, or null if the row names none."""
+    keys, attributes = ENTITY_ATTRIBUTES[entity]
+    named = non_blank(keys[0]) if len(keys) > 1 else F.col(keys[0]) != 0
+    # NULLs do not change a hash, so whether a value is missing is hashed as well.
+    values = F.xxhash64(*[c for a in attributes for c in (F.col(a), F.col(a).isNull())])
+    key = [F.col(k).cast("string") for k in keys] + [F.lit("")] * (2 - len(keys))
+    return F.when(named, F.struct(F.lit(entity).alias("entity"), key[0].alias("key"), key[1].alias("city"), values.alias("values")))
 
 
 def entity_attribute_conflicts(src: DataFrame) -> DataFrame:
     """Per entity kind: keys, keys whose rows disagree on some attribute, and their rows.
 
-    Two values differ when min and max differ, or when one is NULL and another
-    is not; both are decided with partial aggregates, so a key holding many
-    rows is summarised on the map side.
+    The sales are read once: every row gives one short record per entity, with
+    a 64-bit hash for all attributes, and a key's rows disagree if their
+    hashes do. Partial aggregates summarise a key with many rows before the shuffle.
     """
-    frames = []
-    for entity, (keys, attrs) in ENTITY_ATTRIBUTES.items():
-        aggs = [F.count(F.lit(1)).alias("_rows")]
-        for i, a in enumerate(attrs):
-            aggs += [F.min(a).alias(f"_mn{i}"), F.max(a).alias(f"_mx{i}"), F.count(a).alias(f"_nn{i}")]
-        per_key = _entity_rows(src, entity).groupBy(*keys).agg(*aggs)
-        conflict = F.lit(False)
-        for i in range(len(attrs)):
-            differs = (F.col(f"_mn{i}") != F.col(f"_mx{i}")) | (
-                (F.col(f"_nn{i}") > 0) & (F.col(f"_nn{i}") < F.col("_rows"))
-            )
-            conflict = conflict | F.coalesce(differs, F.lit(False))
-        flagged = per_key.select("_rows", conflict.alias("_conflict"))
-        frames.append(
-            flagged.agg(
-                F.count(F.lit(1)).alias("key_count"),
-                F.count(F.when(F.col("_conflict"), 1)).alias("conflicting_keys"),
-                F.coalesce(F.sum(F.when(F.col("_conflict"), F.col("_rows"))), F.lit(0)).alias("conflicting_rows"),
-            ).select(
-                F.lit(entity).alias("entity"),
-                F.col("key_count").cast("long"),
-                F.col("conflicting_keys").cast("long"),
-                F.col("conflicting_rows").cast("long"),
-            )
-        )
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    records = src.select(F.explode(F.array(*map(_keyed_attributes, ENTITY_ATTRIBUTES))).alias("r")).where("r is not null").select("r.*")
+    per_key = records.groupBy("entity", "key", "city").agg(
+        F.count("*").alias("rows"), (F.min("values") != F.max("values")).alias("conflict")
+    )
+    found = per_key.groupBy("entity").agg(
+        F.count("*").alias("key_count"), F.count_if("conflict").alias("conflicting_keys"),
+        F.sum(F.when(F.col("conflict"), F.col("rows"))).alias("conflicting_rows"),
+    )
+    entities = src.sparkSession.createDataFrame([(e,) for e in ENTITY_ATTRIBUTES], "entity string")
+    numbers = ["key_count", "conflicting_keys", "conflicting_rows"]
+    return entities.join(found, "entity", "left").select("entity", *[F.coalesce(n, F.lit(0)).cast("long").alias(n) for n in numbers])
 
 
 def fact_flags(model: StarModel) -> DataFrame:
