@@ -1,16 +1,18 @@
 """Finds personal data: by its form, and by the words that come before it.
 
-Emails, IP addresses, card and phone numbers of valid form are the seeds. The
-word before a seed is a lexical pattern. Patterns and the values that follow
-them form a graph, which is scored in rounds: a pattern is as good as the share
-of its followers that are known personal data, and a value is as likely
-personal data as the best pattern before it. Patterns of high confidence
-then uncover identifiers whose form gives nothing away. All of it is
-DataFrame expressions.
+Emails, IP addresses, card and phone numbers of valid form are the seeds, and
+so are keys and access tokens written as quoted hexadecimal strings. The one or
+two words before a seed are lexical patterns, such as ``contact:`` or
+``password =``. Patterns and the values that follow them form a graph, which is
+scored in rounds: a pattern is as good as the share of its followers that are
+known personal data, and a value is as likely personal data as the best pattern
+before it. Patterns of high confidence then uncover identifiers whose form
+gives nothing away. All of it is DataFrame expressions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -28,8 +30,12 @@ FORMS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 KINDS = list(FORMS)
+SECRET = "secret"
+FORMS[SECRET] = r'(?<=")[0-9a-f]{32,}+(?=")'
 #: What a text must hold for its search to be worth it.
-SIGNS = {"email": "@", "ip": ".", "phone": "+"}
+SIGNS = {"email": "@", "ip": ".", "phone": "+", SECRET: '"'}
+#: The end of a text, read backwards: opening marks of the value that follows, then up to two words.
+BEFORE = r"\A[\"'(<\[]*+\s++(\S++(?:\s++\S++)?)"
 #: A word with a digit or an @: what an identifier may look like.
 TOKEN = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+"
 SPAN = "array<struct<kind:string,start:int,end:int,value:string,context:string>>"
@@ -61,13 +67,15 @@ def _valid(kind: str, value: Column) -> Column:
         return F.when(F.length(digits).between(13, 19), _luhn(digits)).otherwise(False)
     if kind == "phone":
         return F.length(digits).between(9, 15)
+    if kind == SECRET:
+        return value.rlike("[0-9]") & value.rlike("[a-f]")
     return F.lit(True)
 
 
 def _matches(kind: str) -> Column:
-    """The spans of ``_searched``: place in code points, value, and the word before it in lower case."""
+    """The spans of ``_searched``: place in code points, value, and up to two words before it in lower case."""
     between, found = F.col(f"{kind}_between"), F.col(f"{kind}_found")
-    context = lambda gap: F.lower(F.regexp_extract(F.right(gap, F.lit(80)), r"(?<!\S)(\S+)\s+\z", 1))
+    context = lambda gap: F.lower(F.regexp_replace(F.reverse(F.regexp_extract(F.reverse(gap), BEFORE, 1)), r"\s+", " "))
     walked = F.aggregate(
         F.arrays_zip(F.slice(between, F.lit(1), F.size(found)).alias("gap"), found.alias("value")),
         F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans")),
@@ -109,52 +117,61 @@ def _seeds(kind: str) -> Column:
     return F.filter(_matches(kind), lambda s: _valid(kind, s["value"]))
 
 
+def _patterns(context: str) -> Column:
+    """The patterns that a value's ``context`` matches: its last word and both its words, if they hold a letter."""
+    return F.explode(F.filter(F.array_distinct(F.array(F.substring_index(context, " ", -1), F.col(context))), lambda p: p.rlike(r"\p{L}")))
+
+
 def _good_patterns(rows: DataFrame, documents: DataFrame, confidence: Confidence) -> DataFrame:
-    """The words (context) that announce personal data of a kind."""
-    known = rows.select(F.explode("base").alias("s")).select("s.kind", "s.context", "s.value").where("context != ''")
-    known = known.groupBy("context", "kind", "value").agg(F.count("*").alias("times"))
-    tokens = rows.select(F.explode("tokens").alias("t")).select("t.context", "t.value").where("context != ''")
-    tokens = tokens.groupBy("context", "value").agg(F.count("*").alias("times"))
+    """The one or two words (pattern) that announce personal data of a kind."""
+    known = rows.select(F.explode("base").alias("s")).select("s.kind", "s.context", "s.value")
+    known = known.select("kind", _patterns("context").alias("pattern"), "value")
+    known = known.groupBy("pattern", "kind", "value").agg(F.count("*").alias("times"))
+    tokens = rows.select(F.explode("tokens").alias("t")).select("t.context", "t.value")
+    tokens = tokens.select(_patterns("context").alias("pattern"), "value")
+    tokens = materialize(tokens.groupBy("pattern", "value").agg(F.count("*").alias("times")))
     # No score can exceed the share of tokens among all followers, so words that mostly precede plain words can go.
-    often = tokens.groupBy("context").agg(F.sum("times").alias("tokens")).where(F.col("tokens") >= confidence.support)
-    words = documents.select(F.explode(F.split(F.lower("text"), r"\s+")).alias("context"))
-    words = words.groupBy("context").agg(F.count("*").alias("followers"))
-    leading = materialize(often.join(words, "context").where(F.col("tokens") >= confidence.share * F.col("followers")))
-    leading = leading.select("context", "followers")
-    known = materialize(known.join(leading, "context"))
-    tokens = materialize(tokens.join(leading, "context"))
-
-    pattern = ["context", "kind"]
-    scored = known.groupBy(*pattern, "followers").agg(F.sum("times").alias("sure"), F.count("*").alias("support"))
-    scores = scored.select(*pattern, (F.col("sure") / F.col("followers")).alias("score"), "support")
+    often = tokens.groupBy("pattern").agg(F.sum("times").alias("tokens")).where(F.col("tokens") >= confidence.support)
+    text = F.regexp_replace(F.lower("text"), r"\s+", " ")
+    words = documents.select(text.alias("text"))
+    pairs = F.regexp_extract_all("text", F.lit(r"(?<!\S)(?=(\S++ \S++))"), F.lit(1))
+    words = words.select(F.explode(F.concat(F.split("text", " "), pairs)).alias("pattern"))
+    followers = words.join(materialize(often), "pattern").groupBy("pattern", "tokens").agg(F.count("*").alias("followers"))
+    leading = materialize(followers.where(F.col("tokens") >= confidence.share * F.col("followers")).select("pattern", "followers"))
+    known = materialize(known.join(leading, "pattern"))
+    tokens = materialize(tokens.join(leading, "pattern"))
+
+    announced = ["pattern", "kind"]
+    scored = known.groupBy(*announced, "followers").agg(F.sum("times").alias("sure"), F.count("*").alias("support"))
+    scores = scored.select(*announced, (F.col("sure") / F.col("followers")).alias("score"), "support")
     for _ in range(confidence.rounds - 1):
         good = scores.where((F.col("score") >= confidence.share) & (F.col("support") >= confidence.support))
-        values = tokens.join(good, "context").groupBy("value", "kind").agg(F.max("score").alias("likely"))
+        values = tokens.join(good, "pattern").groupBy("value", "kind").agg(F.max("score").alias("likely"))
         values = values.join(known.select("value", "kind").distinct(), ["value", "kind"], "left_anti")
-        gained = tokens.join(values, "value").groupBy(*pattern).agg(
+        gained = tokens.join(values, "value").groupBy(*announced).agg(
             (F.sum(F.col("times") * F.col("likely")) / F.first("followers")).alias("gain"), F.count("*").alias("more")
         )
-        base = scored.select(*pattern, (F.col("sure") / F.col("followers")).alias("score"), "support")
-        scores = base.join(gained, pattern, "full").select(
-            *pattern,
+        base = scored.select(*announced, (F.col("sure") / F.col("followers")).alias("score"), "support")
+        scores = base.join(gained, announced, "full").select(
+            *announced,
             F.least(F.lit(1.0), F.coalesce("score", F.lit(0.0)) + F.coalesce("gain", F.lit(0.0))).alias("score"),
             (F.coalesce("support", F.lit(0)) + F.coalesce("more", F.lit(0))).alias("support"),
         )
     good = scores.where((F.col("score") >= confidence.share) & (F.col("support") >= confidence.support))
-    return good.groupBy("context").agg(F.max_by("kind", F.struct("score", "kind")).alias("kind"))
+    return good.groupBy("pattern").agg(F.max_by("kind", F.struct("score", "kind")).alias("kind"))
 
 
 def find(documents: DataFrame, confidence: Confidence | None = None) -> DataFrame:
     """Per row of ``documents``: doc_id, row (a hash of id and text), base and spans.
 
     ``base`` holds the seeds and ``spans`` also what patterns uncovered, each
-    with kind, start and end in code points (end exclusive), value and the word
-    before it. Uncovered spans never overlap a seed. A null text counts as
+    with kind, start and end in code points (end exclusive), value and up to two
+    words before it. Uncovered spans never overlap a seed. A null text counts as
     empty, and repeated rows each get the same spans.
     """
     text = F.coalesce("text", F.lit(""))
     rows = documents.select("doc_id", text.alias("text"))
-    seeds = F.concat(*[_seeds(kind) for kind in KINDS])
+    seeds = F.concat(*[_seeds(kind) for kind in FORMS])
     row = F.xxhash64("doc_id", "text")
     rows = materialize(_searched(rows).select("doc_id", row.alias("row"), seeds.alias("base"), _matches("token").alias("tokens")))
     good = _good_patterns(rows, documents, confidence or Confidence())
@@ -163,7 +180,10 @@ def find(documents: DataFrame, confidence: Confidence | None = None) -> DataFram
     tokens = tokens.withColumn("value", F.regexp_replace("value", r"\A[\"'(<\[]+|[\"'.,;:!?)>\]]+\z", ""))
     tokens = tokens.withColumn("end", F.col("start") + F.length("value")).where("value != ''")
     span = F.struct("kind", "start", "end", "value", "context")
-    found = tokens.join(good, "context").groupBy(F.col("doc_id").alias("of"), F.col("row").alias("of_row"))
+    tokens = tokens.select("*", _patterns("context").alias("pattern")).join(good, "pattern")
+    longest = F.max_by("kind", F.struct(F.length("pattern"), "kind")).alias("kind")
+    found = tokens.groupBy("doc_id", "row", "start", "end", "value", "context").agg(longest)
+    found = found.groupBy(F.col("doc_id").alias("of"), F.col("row").alias("of_row"))
     found = found.agg(F.array_sort(F.collect_set(span)).alias("more"))
     same = (F.col("row") == F.col("of_row")) & F.col("doc_id").eqNullSafe(F.col("of"))
     new = F.filter("more", lambda m: ~F.exists("base", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"])))
@@ -174,13 +194,13 @@ def find(documents: DataFrame, confidence: Confidence | None = None) -> DataFram
 def digest(found: DataFrame) -> DataFrame:
     """Counts and places of the spans of ``find``, as kind:start:end by kind, then start, joined by commas."""
 
-    def joined(spans: str) -> Column:
+    def joined(spans: str, kinds: Iterable[str]) -> Column:
         told = lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])
         by_start = lambda a, b: F.when(a["start"] < b["start"], -1).when(a["start"] > b["start"], 1).otherwise(0)
-        return F.concat_ws(",", F.transform(F.concat(*[F.array_sort(_of_kind(spans, k), by_start) for k in KINDS]), told))
+        return F.concat_ws(",", F.transform(F.concat(*[F.array_sort(_of_kind(spans, k), by_start) for k in kinds]), told))
 
     counts = [F.size(_of_kind("base", k)).cast("long").alias(f"n_{k}") for k in KINDS]
-    return found.select("doc_id", *counts, F.sha2(joined("base"), 256).alias("base_sha256"), joined("spans").alias("spans"))
+    return found.select("doc_id", *counts, F.sha2(joined("base", KINDS), 256).alias("base_sha256"), joined("spans", FORMS).alias("spans"))
 
 
 def redact(documents: DataFrame, confidence: Confidence | None = None) -> DataFrame:
