@@ -57,13 +57,13 @@ def test_patterns_uncover_identifiers_of_unknown_form(spark):
 
 def test_patterns_of_two_words_uncover_secrets(spark):
     key = lambda i: hashlib.sha1(str(i).encode()).hexdigest()
-    texts = [f'said so. token = "{key(i)}" and more' for i in range(9)]
+    texts = [f'said so. token = "{key(i)}" and more' for i in range(20)]
     texts += ["the  Token =\n'made-up-77' and", "room = 77 is free", "x = 4", f"commit {key(1)} is fine", "w" * 300 + " token = k3y", "token" + " " * 200 + "= k3y"]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r.doc_id: r.spans for r in digest(find(rows)).collect()}
-    assert found[0] == "secret:18:58" and found[9] == "secret:14:24"
-    assert found[10] == found[11] == found[12] == ""
-    assert found[13] == "secret:309:312" and found[14] == "secret:207:210"
+    assert found[0] == "secret:18:58" and found[20] == "secret:14:24"
+    assert found[21] == found[22] == found[23] == ""
+    assert found[24] == "secret:309:312" and found[25] == "secret:207:210"
 
 
 def test_redaction_keeps_other_columns_and_repeated_rows(spark):
