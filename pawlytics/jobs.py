@@ -319,3 +319,11 @@ def product_price_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
     return spelling.merge_spelling_variants(model_from_folder(spark, folder))
+
+
+def link_customer_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.link_customer_accounts(model_from_folder(spark, folder))
+
+
+def suspicious_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return products.suspicious_sales(model_from_folder(spark, folder))

@@ -1,4 +1,4 @@
-"""Customer reports: best records, lost buyers, segments and activity."""
+"""Customer reports: best records, lost buyers, linked accounts, segments and activity."""
 
 from __future__ import annotations
 
@@ -7,9 +7,13 @@ from pyspark.sql import functions as F
 
 from pawlytics.functions.money import cents, to_money, total
 from pawlytics.functions.parsing import non_blank
+from pawlytics.operators.components import components
+from pawlytics.operators.lineage import materialize
 from pawlytics.operators.shares import score_by_share
 from pawlytics.plans.star import StarModel
 
+GUEST = 1  # the customer id that all guest checkouts share
+
 #: Attributes of a customer and the staging columns that hold them.
 ATTRIBUTES = {name: f"customer_{name}" for name in ("first_name", "last_name", "age", "email", "country", "postal_code", "pet_type")} | {
     "pet_category": "pet_category",
@@ -64,6 +68,28 @@ def recover_unknown_buyers(model: StarModel) -> DataFrame:
     )
 
 
+def link_customer_accounts(model: StarModel) -> DataFrame:
+    """Customers with the person they belong to: accounts that share an email address, directly or through others.
+
+    Unknown customers and guests link nothing. An address connects its users
+    through the smallest of them, so one with very many users adds one link for
+    each and no pairs. ``person_id`` is the person's smallest positive customer
+    id, or the smallest one if none is positive.
+    """
+    sales = model.rows.where(~F.col("customer_id").isin(0, GUEST))
+    uses = materialize(sales.select("customer_id", _email_key("customer_email").alias("key")).distinct())
+    addresses = uses.where("key is not null").groupBy("key").agg(F.min("customer_id").alias("a"))
+    links = uses.join(addresses, "key").where("customer_id != a").select("a", F.col("customer_id").alias("b"))
+    roots = materialize(components(links))
+    root = F.coalesce("root", "customer_id").alias("root")
+    accounts = materialize(uses.select("customer_id").distinct().join(roots, F.col("customer_id") == F.col("node"), "left").select("customer_id", root))
+    smallest = F.coalesce(F.min(F.when(F.col("customer_id") > 0, F.col("customer_id"))), F.min("customer_id"))
+    people = accounts.groupBy("root").agg(smallest.alias("person_id"), F.count("*").alias("account_count"))
+    emails = addresses.join(accounts, F.col("a") == F.col("customer_id")).groupBy("root").agg(F.count("*").alias("emails"))
+    found = accounts.join(people.join(emails, "root", "left"), "root")
+    return found.select("customer_id", "person_id", "account_count", F.coalesce("emails", F.lit(0)).alias("email_count"))
+
+
 def _dated(model: StarModel) -> DataFrame:
     """Dated sales of known customers: customer_id, sale_date and the exact amount."""
     sales = model.rows.where("sale_date is not null and customer_id != 0")

@@ -1,15 +1,16 @@
-"""Product reports: what is bought together, and how list prices drift."""
+"""Product reports: what is bought together, how list prices drift, and sales far from the usual price."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pawlytics.operators.lineage import materialize
+from pawlytics.plans.customers import GUEST
 from pawlytics.plans.star import StarModel
 
-GUEST = 1  # the customer id that all guest checkouts share
-
 
 def basket_pairs(baskets: DataFrame, block: int = 512) -> DataFrame:
     """How many ``baskets`` hold each pair of products: product_a < product_b and baskets_together.
@@ -73,3 +74,31 @@ def product_price_drift(model: StarModel) -> DataFrame:
         "product_id", "kept_price", F.transform("listed", lambda p: p["price"]).alias("list_prices"), "priced_sales", "drifted_sales",
         share.alias("drifted_share"),
     )
+
+
+def suspicious_sales(model: StarModel, factor: int = 3) -> DataFrame:
+    """Sales whose unit price is below the product's usual one divided by ``factor``, or above it times ``factor``.
+
+    The usual price is the median over the product's sales, the lower one of two.
+    Sales are counted per product and unit price before the median is looked
+    up, so a product with very many sales brings one row per different price.
+    Prices are compared as exact fractions of amount and quantity.
+    """
+    sales = model.fact_sales.where("product_id != 0 and quantity > 0").where(_finite("total_price").isNotNull())
+    sales = materialize(sales.select("sale_id", "product_id", "quantity", "total_price"))
+    counts = sales.withColumn("unit_price", F.col("total_price") / F.col("quantity"))
+    counts = counts.groupBy("product_id", "unit_price").agg(F.count("*").alias("n"), F.min(F.struct("total_price", "quantity")).alias("sale"))
+    product = Window.partitionBy("product_id")
+    counts = counts.withColumn("all", F.sum("n").over(product)).withColumn("up_to", F.sum("n").over(product.orderBy("unit_price")))
+    middle = counts.where("2 * up_to >= all and 2 * (up_to - n) < all")
+    middle = middle.select("product_id", F.col("unit_price").alias("usual_price"), F.col("sale.total_price").alias("usual_total"), F.col("sale.quantity").alias("usual_quantity"))
+    exact = lambda amount, quantity: F.col(amount).try_cast("decimal(25,10)") * F.col(quantity).cast("decimal(10,0)")
+    plain = lambda amount, quantity: F.col(amount) * F.col(quantity)
+
+    def judged(size: Callable[[str, str], Column]) -> Column:
+        own, usual = size("total_price", "usual_quantity"), size("usual_total", "quantity")
+        return (own * factor < usual) | (own > usual * factor)
+
+    # Amounts too large for exact decimals are compared as doubles.
+    found = sales.join(middle, "product_id").where(F.coalesce(judged(exact), judged(plain)))
+    return found.select("sale_id", "product_id", "quantity", "total_price", (F.col("total_price") / F.col("quantity")).alias("unit_price"), "usual_price")

@@ -6,14 +6,16 @@ import math
 import re
 from collections import Counter, defaultdict
 from decimal import ROUND_HALF_UP, Decimal
+from fractions import Fraction
 from itertools import combinations
+from types import SimpleNamespace
 
 import pytest
 
 from pawlytics import jobs
 from pawlytics.operators.shares import score_by_share
 from pawlytics.plans.customers import ATTRIBUTES, IN_DIMENSION
-from pawlytics.plans.products import basket_pairs
+from pawlytics.plans.products import basket_pairs, suspicious_sales
 
 
 @pytest.fixture(scope="module", params=["small", "odd"])
@@ -146,6 +148,45 @@ def test_merge_spelling_variants(spark, case):
     same(jobs.merge_spelling_variants(spark, folder), expected)
 
 
+def test_link_customer_accounts(spark, case):
+    folder, rows, _ = case
+    emails = defaultdict(set)
+    for r in rows:
+        if r.customer_id not in (0, 1):
+            emails[r.customer_id] |= {(r.customer_email or "").strip(" ").lower()} - {""}
+    people = []  # (customers, emails), joined one by one
+    for customer, own in emails.items():
+        linked = [p for p in people if p[1] & own]
+        people = [p for p in people if not p[1] & own] + [({customer}.union(*(p[0] for p in linked)), own.union(*(p[1] for p in linked)))]
+    expected = [(c, min([i for i in ids if i > 0] or ids), len(ids), len(own)) for ids, own in people for c in ids]
+    same(jobs.link_customer_accounts(spark, folder), expected)
+
+
+def test_suspicious_sales(spark, case):
+    folder, _, dated = case
+    judged = defaultdict(list)
+    for sale_id, r in enumerate(dated, 1):
+        if r.product_id and (r.sale_quantity or 0) > 0 and finite(r.sale_total_price) is not None:
+            judged[r.product_id].append((Fraction(repr(r.sale_total_price)) / r.sale_quantity, sale_id, r))
+    expected = []
+    for product, own in judged.items():
+        usual, _, middle = sorted(own, key=lambda x: x[:2])[(len(own) + 1) // 2 - 1]
+        for price, sale_id, r in own:
+            if 3 * price < usual or price > 3 * usual:
+                unit, shown = (x.sale_total_price / x.sale_quantity for x in (r, middle))
+                expected.append((sale_id, product, r.sale_quantity, r.sale_total_price, unit, shown))
+    found = {r.sale_id: tuple(r) for r in jobs.suspicious_sales(spark, folder).collect()}
+    assert found.keys() == {e[0] for e in expected}
+    assert all(found[e[0]] == pytest.approx(e) for e in expected)
+
+
+def test_exactly_three_times_the_usual_price_is_not_suspicious(spark):
+    totals = [(0.1, 1), (0.3, 3), (0.3, 1), (0.9, 3), (0.1, 3), (0.31, 1), (-5.0, 1), (1e20, 1), (0.1, 1), (0.1, 1)]
+    sales = [(i, 7, quantity, total) for i, (total, quantity) in enumerate(totals)]
+    model = SimpleNamespace(fact_sales=spark.createDataFrame(sales, "sale_id long, product_id int, quantity int, total_price double"))
+    assert {r.sale_id for r in suspicious_sales(model).collect()} == {5, 6, 7}
+
+
 def test_scores_with_ties_and_missing_values(spark):
     values = [None] * 7 + [1] * 20 + [2] * 3 + [3] + [9] * 19
     df = spark.createDataFrame([(v,) for v in values], "v int")
