@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pawlytics.plans import approx, audits, customers, file_loads, marts, products, refresh, reports, spelling
+from pawlytics.plans import approx, audits, customers, double_loads, file_loads, forecast, marts, products, refresh, reports, spelling
 from pawlytics.plans.staging import staged_rows
 from pawlytics.plans.staging import typed_source as build_typed_source
 from pawlytics.plans.star import StarModel
@@ -327,3 +327,21 @@ def link_customer_accounts(spark: SparkSession, folder: str) -> DataFrame:
 
 def suspicious_sales(spark: SparkSession, folder: str) -> DataFrame:
     return products.suspicious_sales(model_from_folder(spark, folder))
+
+
+def recommend_products(spark: SparkSession, folder: str) -> DataFrame:
+    return products.recommend_products(model_from_folder(spark, folder))
+
+
+def product_history(spark: SparkSession, folder: str) -> DataFrame:
+    return products.product_history(StarModel.from_src(typed_source(spark, folder)))
+
+
+def revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.revenue_forecast(model_from_folder(spark, folder))
+
+
+def remove_double_loads(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Publishes model and marts without sales that were loaded twice; returns each month's sales and removed copies."""
+    releases = Releases(spark, root or f"{default_root(spark, folder)}/single_loads")
+    return double_loads.remove_double_loads(*read_raw_sources(spark, folder), releases)

@@ -1,4 +1,4 @@
-"""Product reports: what is bought together, how list prices drift, and sales far from the usual price."""
+"""Product reports: what is bought together, what to offer next, product history, price drift, and sales far from the usual price."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pawlytics.functions.money import cents, to_money, total
 from pawlytics.operators.lineage import materialize
 from pawlytics.plans.customers import GUEST
 from pawlytics.plans.star import StarModel
@@ -102,3 +103,66 @@ def suspicious_sales(model: StarModel, factor: int = 3) -> DataFrame:
     # Amounts too large for exact decimals are compared as doubles.
     found = sales.join(middle, "product_id").where(F.coalesce(judged(exact), judged(plain)))
     return found.select("sale_id", "product_id", "quantity", "total_price", (F.col("total_price") / F.col("quantity")).alias("unit_price"), "usual_price")
+
+
+def recommend_products(model: StarModel, k: int = 10, block: int = 512) -> DataFrame:
+    """For every customer, the ``k`` products most similar to one they have bought, without those they have.
+
+    The similarity of two products is the share of their buyers who bought both.
+    Unknown customers and guests neither count nor get offers.
+
+    A customer with n products needs only the n - 1 + k most similar ones to
+    each of them: at most n - 1 of these can be bought already. Similar products
+    are therefore joined in tiers of 1, 2, 4, 8 and so on, so a popular product
+    does not bring its whole list to each of its buyers.
+    """
+    sales = model.rows.where("sale_date is not null and product_id != 0").where(~F.col("customer_id").isin(0, GUEST))
+    bought = sales.select("customer_id", "product_id").distinct()
+    baskets = materialize(bought.groupBy("customer_id").agg(F.collect_list("product_id").alias("products")))
+    buyers = materialize(baskets.select(F.explode("products").alias("product")).groupBy("product").agg(F.count("*").alias("buyers")))
+    each = lambda side: buyers.select(F.col("product").alias(f"product_{side}"), F.col("buyers").alias(f"buyers_{side}"))
+    pairs = basket_pairs(baskets, block).join(each("a"), "product_a").join(each("b"), "product_b")
+    score = F.col("baskets_together") / (F.col("buyers_a") + F.col("buyers_b") - F.col("baskets_together"))
+    way = lambda one, other: F.struct(F.col(one).alias("because_product_id"), F.col(other).alias("product_id"))
+    similar = pairs.select(F.explode(F.array(way("product_a", "product_b"), way("product_b", "product_a"))).alias("way"), score.alias("score"))
+    place = F.row_number().over(Window.partitionBy("because_product_id").orderBy(F.desc("score"), "product_id"))
+    tier = lambda at: F.length(F.bin(at))
+    similar = similar.select("way.*", "score").withColumn("tier", tier(place))
+
+    owned = baskets.select("customer_id", F.explode("products").alias("because_product_id"), F.size("products").alias("n"))
+    asked = owned.select("customer_id", "because_product_id", F.explode(F.sequence(F.lit(1), tier(F.col("n") - 1 + k))).alias("tier"))
+    reason = F.struct("score", -F.col("because_product_id"))
+    offers = asked.join(similar, ["because_product_id", "tier"]).select("customer_id", "product_id", reason.alias("reason"), F.lit(False).alias("owned"))
+    owned = owned.select("customer_id", F.col("because_product_id").alias("product_id"), F.lit(None).alias("reason"), F.lit(True).alias("owned"))
+    offers = offers.union(owned).groupBy("customer_id", "product_id").agg(F.max("reason").alias("reason"), F.max("owned").alias("owned"))
+    offers = offers.where("not owned").select("customer_id", "product_id", F.col("reason.score").alias("score"), (-F.col("reason.col2")).alias("because_product_id"))
+    position = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id"))
+    offers = offers.withColumn("position", position).where(F.col("position") <= k)
+    return offers.select("customer_id", "position", "product_id", "score", "because_product_id")
+
+
+def product_history(model: StarModel) -> DataFrame:
+    """Every version of a product's name, category and price, with its period and the sales made under it.
+
+    Each day with sales takes the first value present in staging order; a value
+    missing all day stays as it was. A version ends the day before the next one
+    starts; the last is open. Sales are reduced to one row per product and day
+    before versions are told apart.
+    """
+    given = {c: F.when(F.col(c) != "", F.col(c)) for c in ("product_name", "product_category")} | {"product_price": _finite("product_price")}
+    sales = model.src.where("sale_date is not null and product_id != 0")
+    first = [F.min_by(value, F.when(value.isNotNull(), F.col("row_id"))).alias(c) for c, value in given.items()]
+    days = sales.groupBy("product_id", "sale_date").agg(*first, F.count("*").alias("orders"), total(to_money("sale_total_price")).alias("revenue"))
+    product = Window.partitionBy("product_id")
+    by_day = product.orderBy("sale_date")
+    days = days.withColumns({c: F.last(c, ignorenulls=True).over(by_day) for c in given})
+    starts = F.lag("sale_date").over(by_day).isNull()
+    for c in given:
+        starts = starts | ~F.col(c).eqNullSafe(F.lag(c).over(by_day))
+    days = days.withColumn("starts", starts.cast("int")).withColumn("version", F.sum("starts").over(by_day).cast("int"))
+    versions = days.groupBy("product_id", "version").agg(
+        F.min("sale_date").alias("valid_from"), *[F.min_by(c, "sale_date").alias(c) for c in given],
+        F.sum("orders").alias("total_orders"), cents(total("revenue")).alias("total_revenue"),
+    )
+    valid_to = F.date_sub(F.lead("valid_from").over(product.orderBy("version")), 1)
+    return versions.select("product_id", "version", "valid_from", valid_to.alias("valid_to"), *given, "total_orders", "total_revenue")
