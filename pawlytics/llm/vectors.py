@@ -36,6 +36,14 @@ def _split(rows: DataFrame, others: DataFrame, own: str, other: str, most: int)
     return dealt, others
 
 
+def _products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Inner products of rows in pairs, summed in component order, so that equal vectors always score the same."""
+    total = np.zeros(len(left))
+    for i in range(left.shape[1]):
+        total += left[:, i] * right[:, i]
+    return total
+
+
 def scan(vectors: DataFrame, queries: DataFrame, k: int, near: int = 200, most: int = 8192) -> DataFrame:
     """Each query's best ``k`` inner products (query_id, vec_id, score) in each bucket that it visits.
 
@@ -45,32 +53,40 @@ def scan(vectors: DataFrame, queries: DataFrame, k: int, near: int = 200, most:
     keys on either side of its own where these are null, and keeps scores from
     ``bound`` on. Buckets with more than ``most`` vectors or queries are dealt to
     several tasks, in blocks, and nothing is left out.
+
+    Matrix products round differently from block to block. They only choose
+    candidates, with a margin for that rounding; candidates are then scored again.
     """
 
     def search(have: pd.DataFrame, ask: pd.DataFrame) -> pd.DataFrame:
         if not len(have) or not len(ask):
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        have = have.sort_values(["key", "vec_id"])
+        have = have.assign(raw=[v.tobytes() for v in have["vector"]]).drop_duplicates(["vec_id", "raw"]).sort_values(["key", "vec_id"])
+        have = have[have.groupby("raw").cumcount() <= k]  # of equal vectors, larger ids than these are never among the best
         keys, ids, held = have["key"].to_numpy(), have["vec_id"].to_numpy(), np.stack(have["vector"])
         own = np.searchsorted(keys, ask["key"].to_numpy())
         open_ = ask["low"].isna().to_numpy()
         first = np.where(open_, own - near, np.searchsorted(keys, ask["low"].to_numpy(), "left"))
         last = np.where(open_, own + near, np.searchsorted(keys, ask["high"].to_numpy(), "right"))
         asked, bounds, place = ask["query_id"].to_numpy(), ask["bound"].to_numpy(), np.arange(len(ids))
+        rounding = 4 * held.shape[1] * np.finfo(float).eps * np.linalg.norm(held, axis=1).max()
         found = []
         for at in range(0, len(ask), SLICE):
             some = slice(at, at + SLICE)
-            scores = np.stack(ask["vector"].iloc[some]) @ held.T
+            own_vectors = np.stack(ask["vector"].iloc[some])
+            scores = own_vectors @ held.T
             out = (place < first[some, None]) | (place >= last[some, None]) | (ids == asked[some, None])
             scores[out] = -np.inf
             least = bounds[some]
             if len(ids) > k and np.isneginf(least).any():
                 least = np.maximum(least, np.partition(scores, -k, axis=1)[:, -k])
+            least = least - rounding * np.linalg.norm(own_vectors, axis=1)
             q, v = np.nonzero((scores >= least[:, None]) & (scores > -np.inf))
-            order = np.lexsort((ids[v], -scores[q, v], q))
-            q, v = q[order], v[order]
-            top = np.arange(len(q)) - np.searchsorted(q, q) < k
-            found.append(pd.DataFrame({"query_id": asked[some][q[top]], "vec_id": ids[v[top]], "score": scores[q[top], v[top]]}))
+            exact = _products(own_vectors[q], held[v])
+            order = np.lexsort((ids[v], -exact, q))
+            q, v, exact = q[order], v[order], exact[order]
+            top = (np.arange(len(q)) - np.searchsorted(q, q) < k) & (exact >= bounds[some][q])
+            found.append(pd.DataFrame({"query_id": asked[some][q[top]], "vec_id": ids[v[top]], "score": exact[top]}))
         return pd.concat(found)
 
     vectors, queries = _split(vectors, queries, "part", "vec_id", most)

@@ -75,3 +75,22 @@ def test_blocks_leave_nothing_out(spark):
     queries = queries.selectExpr("bucket", "key", "0D low", "7D high", "double('-inf') bound", "vec_id query_id", "vector")
     found = scan(vectors, queries, k=300, most=50)
     assert found.count() == found.distinct().count() == 300 * 299
+
+
+def test_forest_of_many_arrays_with_thousands_of_equal_vectors(spark):
+    rng = np.random.default_rng(8)
+    centres = rng.normal(size=(40, 16))
+    rows = centres[rng.integers(0, 40, 10000)] + 0.4 * rng.normal(size=(10000, 16))
+    equal = np.flatnonzero(rng.random(10000) < 0.5)
+    rows[equal] = 3 * rows[0]  # long, so that they are each other's nearest
+    table = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(rows)], "vec_id long, embedding array<double>")
+    found = collected(prefix_forest.search_embeddings(table))
+    assert len(found) == 500
+    for q in equal[equal % 20 == 0]:
+        assert [v for v, _ in found[q]] == [i for i in equal[:21] if i != q][:20]
+    hits = total = 0
+    for q, f in found.items():
+        scores = np.delete(rows @ rows[q], q)
+        hits += sum(score >= np.partition(scores, -20)[-20] - 1e-9 for _, score in f)
+        total += 20
+    assert hits >= 0.9 * total
