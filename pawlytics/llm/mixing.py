@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from pawlytics.operators.lineage import materialize
 
+BROADCAST_PATTERNS = 100_000  # a few megabytes
 WHITE_SPACE = "\\x20\\x09-\\x0D"
 
 
@@ -144,7 +145,8 @@ def mix(
     other columns but ``keep`` where it is null. A row without tokens gives none, repeated rows
     count separately, and an empty table gives an empty result.
 
-    The driver sees one row per membership pattern. Within a pattern, rows fall
+    The driver sees one row per membership pattern. Up to ``BROADCAST_PATTERNS`` of them
+    are sent to the rows, so a source with very many rows is not gathered in one task; more are joined. Within a pattern, rows fall
     into buckets by a seeded hash; whole buckets are taken up to the quota, and
     only the bucket in which it ends is filled row by row. There are about
     sqrt(rows) / 8 buckets, so neither their list nor one bucket grows large.
@@ -159,6 +161,7 @@ def mix(
             F.when(named, F.xxhash64(F.lit(seed), "doc_id")).otherwise(F.xxhash64(F.lit(seed), row)).alias("draw"),
             row.alias("row"),
             F.spark_partition_id().alias("part"),
+            F.monotonically_increasing_id().alias("at"),
             *keep,
         )
     )
@@ -182,7 +185,8 @@ def mix(
         together = sum(alone[s] for s in pattern), float(sum(targets[s] for s in pattern))
         plan.append((list(pattern), *together, copies, rest, buckets))
     fields = "of array<string>, source_size long, target double, copies long, rest long, buckets long"
-    dealt = rows.join(spark.createDataFrame(plan, fields), F.col("sources") == F.col("of"))
+    sent = F.broadcast if len(plan) <= BROADCAST_PATTERNS else lambda patterns: patterns
+    dealt = rows.join(sent(spark.createDataFrame(plan, fields)), F.col("sources") == F.col("of"))
     dealt = dealt.withColumn("bucket", F.pmod("draw", "buckets"))
     held = dealt.groupBy("of", "rest", "bucket").agg(F.sum("size").alias("held"))
     before = F.sum("held").over(Window.partitionBy("of").orderBy("bucket")) - F.col("held")
@@ -190,9 +194,9 @@ def mix(
     ends = reached.groupBy("of").agg(F.max(F.struct("bucket", "left")).alias("end")).select("of", "end.*").collect()
     ends = spark.createDataFrame(ends, "cut_of array<string>, cut long, left long")
     further = F.when(F.col("bucket") < F.col("cut"), 1).otherwise(0)
-    dealt = dealt.join(ends, F.col("of") == F.col("cut_of")).withColumn("taken", F.col("size") * (F.col("copies") + further))
+    dealt = dealt.join(sent(ends), F.col("of") == F.col("cut_of")).withColumn("taken", F.col("size") * (F.col("copies") + further))
     last = F.col("bucket") == F.col("cut")
-    ending = dealt.where(last).withColumn("doc_id", F.col("doc_id").cast("string"))  # pandas rounds large numbers beside nulls
-    filled = ending.groupBy("of").applyInPandas(_fill, ending.schema).withColumn("doc_id", F.col("doc_id").cast("long"))
+    ending = dealt.where(last).select("of", "at", F.col("doc_id").cast("string"), "draw", "row", "size", "left", "taken")  # pandas rounds large numbers beside nulls
+    filled = ending.groupBy("of").applyInPandas(_fill, ending.schema).select("at", "taken")
     columns = ["doc_id", "sources", "size", "source_size", "target", "taken", *keep]
-    return dealt.where(~last).select(columns).unionByName(filled.select(columns))
+    return dealt.where(~last).select(columns).unionByName(dealt.where(last).drop("taken").join(filled, "at").select(columns))
