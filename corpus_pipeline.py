@@ -67,12 +67,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
     Documents without words, such as null and empty texts, are never drawn. A missing source is a source of its own.
     """
-    columns = docs.columns
-    docs = materialize(docs.withColumn("_row", F.monotonically_increasing_id()))  # ids may be missing or repeated
-    mixed = mixing.mix(docs, mixing.word_count(F.col("text")), F.array("source"), keep=["_row"]).where("taken > 0")
-    copies = materialize(mixed.select("_row", F.expr("int(taken div size)").alias("_copies")))
-    drawn = docs.join(copies, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-    return drawn.select(columns)
+    docs = docs.withColumn("_document", F.struct(*docs.columns))
+    mixed = mixing.mix(docs, mixing.word_count(F.col("text")), F.array("source"), keep=["_document"]).where("taken > 0")
+    copies = F.explode(F.sequence(F.lit(1), F.expr("int(taken div size)"))).alias("_copy")
+    return mixed.select("_document", copies).select("_document.*")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
