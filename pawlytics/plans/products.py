@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pawlytics.functions.money import cents, to_money, total
 from pawlytics.operators.lineage import materialize
+from pawlytics.operators.offers import best_offers
 from pawlytics.plans.customers import GUEST
 from pawlytics.plans.star import StarModel
 
@@ -109,36 +110,15 @@ def recommend_products(model: StarModel, k: int = 10, block: int = 512) -> DataF
     """For every customer, the ``k`` products most similar to one they have bought, without those they have.
 
     The similarity of two products is the share of their buyers who bought both.
-    Unknown customers and guests neither count nor get offers.
-
-    A customer with n products needs only the n - 1 + k most similar ones to
-    each of them: at most n - 1 of these can be bought already. Similar products
-    are therefore joined in tiers of 1, 2, 4, 8 and so on, so a popular product
-    does not bring its whole list to each of its buyers.
+    Unknown customers and guests neither count nor get offers. A task works on
+    at least ``block`` products.
     """
     sales = model.rows.where("sale_date is not null and product_id != 0").where(~F.col("customer_id").isin(0, GUEST))
     bought = sales.select("customer_id", "product_id").distinct()
-    baskets = materialize(bought.groupBy("customer_id").agg(F.collect_list("product_id").alias("products")))
-    buyers = materialize(baskets.select(F.explode("products").alias("product")).groupBy("product").agg(F.count("*").alias("buyers")))
-    each = lambda side: buyers.select(F.col("product").alias(f"product_{side}"), F.col("buyers").alias(f"buyers_{side}"))
-    pairs = basket_pairs(baskets, block).join(each("a"), "product_a").join(each("b"), "product_b")
-    score = F.col("baskets_together") / (F.col("buyers_a") + F.col("buyers_b") - F.col("baskets_together"))
-    way = lambda one, other: F.struct(F.col(one).alias("because_product_id"), F.col(other).alias("product_id"))
-    similar = pairs.select(F.explode(F.array(way("product_a", "product_b"), way("product_b", "product_a"))).alias("way"), score.alias("score"))
-    place = F.row_number().over(Window.partitionBy("because_product_id").orderBy(F.desc("score"), "product_id"))
-    tier = lambda at: F.length(F.bin(at))
-    similar = similar.select("way.*", "score").withColumn("tier", tier(place))
-
-    owned = baskets.select("customer_id", F.explode("products").alias("because_product_id"), F.size("products").alias("n"))
-    asked = owned.select("customer_id", "because_product_id", F.explode(F.sequence(F.lit(1), tier(F.col("n") - 1 + k))).alias("tier"))
-    reason = F.struct("score", -F.col("because_product_id"))
-    offers = asked.join(similar, ["because_product_id", "tier"]).select("customer_id", "product_id", reason.alias("reason"), F.lit(False).alias("owned"))
-    owned = owned.select("customer_id", F.col("because_product_id").alias("product_id"), F.lit(None).alias("reason"), F.lit(True).alias("owned"))
-    offers = offers.union(owned).groupBy("customer_id", "product_id").agg(F.max("reason").alias("reason"), F.max("owned").alias("owned"))
-    offers = offers.where("not owned").select("customer_id", "product_id", F.col("reason.score").alias("score"), (-F.col("reason.col2")).alias("because_product_id"))
-    position = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id"))
-    offers = offers.withColumn("position", position).where(F.col("position") <= k)
-    return offers.select("customer_id", "position", "product_id", "score", "because_product_id")
+    baskets = materialize(bought.groupBy(F.col("customer_id").alias("owner")).agg(F.collect_list("product_id").alias("items")))
+    return best_offers(baskets, k, block).select(
+        F.col("owner").alias("customer_id"), "position", F.col("item").alias("product_id"), "score", F.col("because").alias("because_product_id")
+    )
 
 
 def product_history(model: StarModel) -> DataFrame:
