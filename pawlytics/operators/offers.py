@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from pawlytics.operators.lineage import materialize
 
-SHARES = 64  # how often a long list is copied at most, while the table is of moderate size
-REASONS = 1_000_000  # (owner, item) rows for which one task looks for offers
+SHARES = 16  # how often a long list is copied at most, up to SHARES * REASONS (owner, item) rows
+REASONS = 4_000_000  # (owner, item) rows for which one task looks for offers
+OFFERS = 4_000_000  # offers that a task collects before it keeps the best for each owner
 CELLS = 8_000_000  # list entries looked at in one step
 
 
@@ -72,6 +73,7 @@ def _offers(lists: pa.Table, sold: pa.Table, k: int) -> pa.Table:
 
     kind = np.dtype([("owner", np.int64), ("item", np.int32), ("score", np.float64), ("because", np.int32)])
     found = [np.empty(0, kind)]
+    collected = 0
     for rows in np.split(owner, np.flatnonzero(np.diff(reason)) + 1):
         because, reason = reason[0] if len(reason) else 0, reason[len(rows):]
         if len(rows) < 2:  # what a single owner has beside it needs no offer
@@ -101,14 +103,22 @@ def _offers(lists: pa.Table, sold: pa.Table, k: int) -> pa.Table:
                 offers["owner"], offers["item"] = part[row], items[others[best[place]]]
                 offers["score"], offers["because"] = score[best[place]], because
                 found.append(offers)
+                collected += len(offers)
                 short.append(part[~done])
             place_of[others[best]] = -1
             rows, width = np.concatenate(short), width * 4
+        if collected > OFFERS:
+            found, collected = [_first_per_owner(np.concatenate(found), k)], 0
     offers = _first_per_owner(np.concatenate(found), k)
     columns = {c: offers[c] for c in ("item", "score", "because")}
     return pa.table({"owner": lists["owner"].combine_chunks().take(pa.array(offers["owner"])), **columns})
 
 
+def share_count(different: int, entries: int, block: int) -> int:
+    """How many shares ``different`` items are dealt into: each takes a copy of the lists that hold one of its items."""
+    return max(1, min(-(-different // block), max(SHARES, entries // REASONS)))
+
+
 def best_offers(lists: DataFrame, k: int = 10, block: int = 512, held: int = 20_000_000) -> DataFrame:
     """For every owner, up to ``k`` items that they do not own and that are most like one they do.
 
@@ -122,7 +132,7 @@ def best_offers(lists: DataFrame, k: int = 10, block: int = 512, held: int = 20_
     """
     sold = materialize(lists.select(F.explode("items").alias("item")).groupBy("item").agg(F.count("*").alias("owners")))
     different, entries = sold.agg(F.count("*"), F.coalesce(F.sum("owners"), F.lit(0))).first()
-    shares = max(1, min(-(-different // block), max(SHARES, entries // REASONS)))
+    shares = share_count(different, entries, block)
     parts = 1 + entries // held
     share = lambda item: F.pmod(F.xxhash64(item), F.lit(shares)).cast("int")
     part = lambda item: F.pmod(F.xxhash64(item, F.lit(1)), F.lit(parts)).cast("int")
