@@ -6,6 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from pawlytics.operators.lineage import kept_on_disk
 from pawlytics.operators.numbering import first_row_per_key, number_rows, rank_desc
 from pawlytics.operators.prefix import running_sum
 
@@ -71,3 +72,11 @@ def test_copies_of_one_row_spread_and_number_densely(spark):
         .count()
     )
     assert spread.count() > 1
+
+
+def test_rows_kept_on_disk_come_numbered_in_their_order(spark):
+    df = spark.range(5000).select((F.col("id") * 37 % 5000).alias("k")).repartition(9)
+    with kept_on_disk() as keep:
+        numbered = number_rows(df, [F.col("k").asc()], "n", keep)
+        assert [(r["k"], r["n"]) for r in numbered.collect()] == [(i, i + 1) for i in range(5000)]
+        assert numbered.rdd.getNumPartitions() > 1
