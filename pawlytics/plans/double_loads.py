@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from pawlytics.functions.money import cents, to_money, total
 from pawlytics.functions.parsing import parse_date, parse_double
 from pawlytics.operators.lineage import materialize
+from pawlytics.operators.packing import pack, unpack
 from pawlytics.plans import refresh
-from pawlytics.schema import RAW_COLUMNS, SOURCE_A
+from pawlytics.schema import RAW_COLUMNS, RAW_TEXT_COLUMNS, SOURCE_A
 from pawlytics.sinks.warehouse import Releases
 from pawlytics.sources.tables import union_sources
 
@@ -25,9 +26,11 @@ def single_loads(raw_a: DataFrame, raw_b: DataFrame) -> DataFrame:
     shuffle, so a block loaded very often does not fill one task.
     """
     paid = to_money(parse_double("sale_total_price"))
-    rows = union_sources(raw_a, raw_b).groupBy("source", *RAW_COLUMNS).agg(
-        (F.count("*") - 1).alias("surplus_rows"), total(paid).alias("paid"), F.max(paid).alias("paid_once")
+    packed = union_sources(raw_a, raw_b).select("source", "id", pack(RAW_TEXT_COLUMNS).alias("texts"), paid.alias("paid"))
+    rows = packed.groupBy("source", "id", "texts").agg(
+        (F.count("*") - 1).alias("surplus_rows"), total("paid").alias("paid"), F.max("paid").alias("paid_once")
     )
+    rows = unpack(rows, "texts", RAW_TEXT_COLUMNS)
     surplus = F.when(F.col("surplus_rows") > 0, F.col("paid") - F.col("paid_once"))
     return rows.select("source", *RAW_COLUMNS, "surplus_rows", surplus.alias("surplus_revenue"))
 
