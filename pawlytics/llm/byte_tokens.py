@@ -19,6 +19,7 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -170,22 +171,27 @@ def round_trip_digests(documents: DataFrame, rank_path: str | None = None) -> Da
 def encode_rows(rows: DataFrame, rank_path: str | None = None, at_once: int = 250) -> DataFrame:
     """``rows`` with ``text`` replaced by n_tokens, ids, and lossless: whether the ids decode to the same text.
 
-    A null text has no ids. The ids leave the task after every ``at_once`` rows,
-    and fewer fragments are remembered than where only digests are made, so
-    that a worker needs little memory.
+    A null text has no ids. Only ``at_once`` texts at a time become Python
+    strings, their ids leave the task before the next ones, and fewer fragments
+    are remembered than where only digests are made, so that a worker needs
+    little memory. The other columns pass as they are.
     """
     ranks = _rank_file(rank_path)
     kept = [field for field in rows.schema.fields if field.name != "text"]
 
-    def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        codec = _codec(ranks, 150_000)
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = _codec(ranks, 50_000)
         for batch in batches:
             for at in range(0, len(batch), at_once):
-                some = batch.iloc[at : at + at_once]
-                texts = ["" if text is None else text for text in some["text"]]
-                ids = [np.array(codec.encode(text), np.int32) for text in texts]
-                same = [codec.decode(own.tolist()) == text.encode() for own, text in zip(ids, texts, strict=True)]
-                yield some.drop(columns="text").assign(n_tokens=list(map(len, ids)), ids=ids, lossless=same)
+                some = batch.slice(at, at_once)
+                texts = [text or "" for text in some["text"].to_pylist()]
+                ids = [codec.encode(text) for text in texts]
+                same = [codec.decode(own) == text.encode() for own, text in zip(ids, texts, strict=True)]
+                columns = {field.name: some[field.name] for field in kept}
+                columns["n_tokens"] = pa.array(map(len, ids), pa.int64())
+                columns["ids"] = pa.array(ids, pa.list_(pa.int32()))
+                columns["lossless"] = pa.array(same, pa.bool_())
+                yield pa.RecordBatch.from_pydict(columns)
 
     added = [StructField("n_tokens", LongType()), StructField("ids", ArrayType(IntegerType())), StructField("lossless", BooleanType())]
-    return rows.mapInPandas(encoded, StructType([*kept, *added]))
+    return rows.mapInArrow(encoded, StructType([*kept, *added]))

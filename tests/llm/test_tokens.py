@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from pawlytics.llm.byte_tokens import SPLIT_PATTERN, ByteCodec, decode, encode, round_trip_digests
+from pawlytics.llm.byte_tokens import SPLIT_PATTERN, ByteCodec, decode, encode, encode_rows, round_trip_digests
 from pawlytics.llm.memo import Memo
 from pawlytics.llm.piece_tokens import PieceCounter, count_document_tokens
 
@@ -90,3 +90,12 @@ def test_round_trip_digests_and_columns(spark, codec):
 def test_empty_tables(spark):
     empty = documents(spark, ["a"]).limit(0)
     assert count_document_tokens(empty).count() == round_trip_digests(empty).count() == 0
+
+
+def test_encoded_rows_keep_their_other_columns(spark, codec):
+    """Large ids stay exact beside a missing one, and texts are encoded in several portions."""
+    data = [(2**53 + 1, "one  text"), (None, None), (2**53 + 3, ""), (4, "é 12")]
+    own = codec[0]
+    rows = spark.createDataFrame(data, "doc_id long, text string").coalesce(1)
+    found = encode_rows(rows, at_once=3).collect()
+    assert [tuple(r) for r in found] == [(i, len(own.encode(t)), own.encode(t), True) for i, t in data]
