@@ -7,7 +7,7 @@ compare as one.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -34,14 +34,20 @@ def pack(columns: Sequence[str]) -> Column:
 
 
 def unpack(df: DataFrame, packed: str, columns: Sequence[str]) -> DataFrame:
-    """``df`` with the column ``packed`` replaced by the ``columns`` that ``pack`` put in it."""
+    """``df`` with the column ``packed`` replaced by the ``columns`` that ``pack`` put in it.
+
+    The texts are restored as an array, which keeps the code that Spark generates
+    for a row short: beyond 8,000 bytes the JVM would interpret it, not compile it.
+    """
 
     def own_text(text: Column) -> Column:
-        whole = text
         for own, stand_in in reversed(STAND_INS.items()):
-            whole = F.replace(whole, F.lit(stand_in), F.lit(own))
-        return F.when(text != MISSING, F.when(F.col("_special"), whole).otherwise(text))
+            text = F.replace(text, F.lit(stand_in), F.lit(own))
+        return text
+
+    def texts(change: Callable[[Column], Column]) -> Column:
+        return F.transform(F.split(packed, END), lambda text: F.when(text != MISSING, change(text)))
 
     others = [c for c in df.columns if c != packed]
-    parts = df.select(*others, F.split(packed, END).alias("_parts"), F.contains(packed, F.lit("\x01")).alias("_special"))
-    return parts.select(*others, *[own_text(F.col("_parts")[i]).alias(c) for i, c in enumerate(columns)])
+    held = F.when(F.contains(packed, F.lit("\x01")), texts(own_text)).otherwise(texts(lambda text: text))
+    return df.select(*others, held.alias("_texts")).select(*others, *[F.col("_texts")[i].alias(c) for i, c in enumerate(columns)])

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 from pawlytics import jobs
 from pawlytics.operators.numbering import first_row_per_key
 from pawlytics.plans.marts import sales_totals
+from pawlytics.plans.staging import typed_rows
 
 
 def plan_text(df) -> str:
@@ -54,3 +57,10 @@ def test_sales_are_aggregated_before_the_store_lookup(spark, small_dir):
     model = jobs.model_from_folder(spark, small_dir)
     plan = model.by_store(sales_totals)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Join ") < plan.index("Aggregate [store_name"), "the lookup stands above the aggregation"
+
+
+def test_code_that_types_a_staging_row_is_short_enough_to_be_compiled(spark, capsys):
+    packed = spark.range(10).selectExpr("id AS row_id", "string(id) AS _o_texts")
+    typed_rows(packed).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:([0-9]+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000, sizes
