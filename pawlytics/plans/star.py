@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pawlytics.functions.parsing import non_blank
 from pawlytics.operators.lineage import materialize
 from pawlytics.operators.numbering import first_row_per_key, number_rows, number_small
-from pawlytics.plans.staging import STAGED_ORDER_COLUMNS, staged_order
+from pawlytics.plans.staging import STAGED_ORDER_COLUMNS, staged_order, typed_rows
 from pawlytics.schema import SRC_COLUMNS
 
 Order = Sequence[Column | str]
@@ -34,6 +34,19 @@ Order = Sequence[Column | str]
 ROW_ID: tuple[str, ...] = ("row_id",)
 
 
+def _first_rows(src: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    """The whole first row of every key.
+
+    Unnumbered staged rows hold each text twice: in its column and in the packed
+    texts that order them. Only the key and the order are sorted; the columns
+    of the rows found are read from their packed texts.
+    """
+    if "_o_texts" not in src.columns:
+        return first_row_per_key(src, keys, order)
+    found = first_row_per_key(src.select(*keys, *STAGED_ORDER_COLUMNS), keys, order)
+    return typed_rows(found.withColumn("row_id", F.lit(None))).drop("row_id")
+
+
 def dim_pet_type(src: DataFrame) -> DataFrame:
     """Distinct (pet type, pet category) pairs with a non-blank type, numbered in that order.
 
@@ -52,7 +65,7 @@ def dim_pet_type(src: DataFrame) -> DataFrame:
 
 def dim_seller(src: DataFrame, order: Order = ROW_ID) -> DataFrame:
     """First row of every seller id other than 0."""
-    first = first_row_per_key(src.where(F.col("seller_id") != 0), ["seller_id"], order)
+    first = _first_rows(src.where(F.col("seller_id") != 0), ["seller_id"], order)
     return first.select(
         "seller_id",
         F.col("seller_first_name").alias("first_name"),
@@ -65,7 +78,7 @@ def dim_seller(src: DataFrame, order: Order = ROW_ID) -> DataFrame:
 
 def dim_customer(src: DataFrame, pet_types: DataFrame, order: Order = ROW_ID) -> DataFrame:
     """First row of every customer id other than 0, linked to its pet type pair."""
-    first = first_row_per_key(src.where(F.col("customer_id") != 0), ["customer_id"], order)
+    first = _first_rows(src.where(F.col("customer_id") != 0), ["customer_id"], order)
     pt = F.broadcast(pet_types)
     joined = first.join(
         pt,
@@ -97,7 +110,7 @@ def dim_product_category(src: DataFrame) -> DataFrame:
 def _first_row_member_dimension(
     src: DataFrame, name: str, city: str, out_id: str, attrs: dict[str, str], order: Order
 ) -> DataFrame:
-    first = first_row_per_key(src.where(non_blank(name)), [name, city], order)
+    first = _first_rows(src.where(non_blank(name)), [name, city], order)
     first = first.select(F.col(name).alias("name"), F.col(city).alias("city"), *[F.col(v).alias(k) for k, v in attrs.items()])
     numbered = number_rows(first, [F.col("name").asc(), F.col("city").asc()], out_id)
     return numbered.withColumn(out_id, F.col(out_id).cast("int"))
@@ -164,7 +177,7 @@ def product_base(src: DataFrame, categories: DataFrame, order: Order = ROW_ID) -
     Queries that do not need ``supplier_id`` read this view, so they do not
     pay for numbering the supplier dimension.
     """
-    first = first_row_per_key(src.where(F.col("product_id") != 0), ["product_id"], order)
+    first = _first_rows(src.where(F.col("product_id") != 0), ["product_id"], order)
     cat = F.broadcast(categories)
     joined = first.join(cat, first["product_category"] == cat["category_name"], "left")
     return joined.select(

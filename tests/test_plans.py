@@ -7,7 +7,9 @@ import re
 from pawlytics import jobs
 from pawlytics.operators.numbering import first_row_per_key
 from pawlytics.plans.marts import sales_totals
-from pawlytics.plans.staging import typed_rows
+from pawlytics.plans.staging import staged_rows, typed_rows
+from pawlytics.plans.star import StarModel
+from pawlytics.schema import RAW_SCHEMA
 
 
 def plan_text(df) -> str:
@@ -59,6 +61,15 @@ def test_sales_are_aggregated_before_the_store_lookup(spark, small_dir):
     assert plan.index("Join ") < plan.index("Aggregate [store_name"), "the lookup stands above the aggregation"
 
 
+def test_first_products_are_sorted_without_their_own_columns(spark):
+    sales = spark.createDataFrame([], RAW_SCHEMA)
+    step = StarModel.from_staged(staged_rows(sales, sales)).product_base._jdf.queryExecution().optimizedPlan()
+    while step.nodeName() != "WindowGroupLimit":
+        step = step.children().head()
+    columns = step.output().mkString(" ")
+    assert "_o_texts" in columns and "product_description" not in columns, columns
+
+
 def test_code_that_types_a_staging_row_is_short_enough_to_be_compiled(spark, capsys):
     packed = spark.range(10).selectExpr("id AS row_id", "string(id) AS _o_texts")
     typed_rows(packed).explain("codegen")
